@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,12 @@ class Workspace:
 
     @cached_property
     def basins(self) -> DataFrame:
-        return clean_basins(self.raw("basins"))[0]
+        """Clean basins, decoded once and kept (memory, spilling to disk).
+
+        Polygon decoding runs in Python; every grid's cell join and every
+        export reads the same decoded table instead of decoding again.
+        """
+        return clean_basins(self.raw("basins"))[0].persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def labels(self) -> DataFrame:
