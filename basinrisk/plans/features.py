@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinrisk.plans.workspace import Workspace
-from basinrisk.session import output_dir
+from basinrisk.plans.workspace import FEATURE_COLUMNS, Workspace
+from basinrisk.session import cut_lineage, output_dir
 
 
 def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -13,3 +13,48 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     path = f"{out_dir.rstrip('/')}/features" if out_dir else output_dir(spark, "features", data_dir)
     Workspace(spark, data_dir).features.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def backfill_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      fire_ids: list[int] | None = None) -> DataFrame:
+    """Build the feature table fire by fire, committing each fire as one unit.
+
+    Each fire's rows are written with a dynamic partition overwrite of its
+    ``fire_id`` partition, so a fire that was partly written before a stop
+    is replaced, never appended to. After the write commits, a marker row
+    records the fire as done; a restart skips marked fires and a re-run
+    after completion changes nothing. A fire with no pairs writes only its
+    marker. Every fire's features are computed with the full inputs (the
+    terrain statistics are basin-level and shared), so values equal those
+    of a single full build.
+    """
+    from pyspark.sql import functions as F
+
+    base = out_dir.rstrip("/") if out_dir else output_dir(spark, "features_by_fire", data_dir)
+    table, done_path = f"{base}/table", f"{base}/_done"
+    ws = Workspace(spark, data_dir)
+    try:
+        done = {r[0] for r in spark.read.schema("fire_id BIGINT").parquet(done_path).collect()}
+    except Exception:
+        done = set()
+    if fire_ids is None:
+        fire_ids = [r[0] for r in ws.burn.select("fire_id").distinct().orderBy("fire_id").collect()]
+    pending = [f for f in fire_ids if f not in done]
+    if pending:
+        # Features of the pending fires only, computed once and kept in the
+        # shared checkpoint folder; committed fires are not recomputed.
+        ws.__dict__["burn"] = ws.burn.where(F.col("fire_id").isin(pending))
+        features = cut_lineage(ws.features)
+        present = {r[0] for r in features.select("fire_id").distinct().collect()}
+        for fire in pending:
+            if fire in present:
+                features.where(F.col("fire_id") == F.lit(fire)).write.mode("overwrite") \
+                    .option("partitionOverwriteMode", "dynamic").partitionBy("fire_id").parquet(table)
+            spark.createDataFrame([(fire,)], "fire_id BIGINT").write.mode("append").parquet(done_path)
+    cols = ", ".join(f"{c} DOUBLE" if c != "precip_exceedance_flag" else f"{c} INT"
+                     for c in FEATURE_COLUMNS)
+    try:
+        out = spark.read.schema(f"huc12 STRING, {cols}, fire_id BIGINT").parquet(table)
+    except Exception:
+        out = spark.createDataFrame([], f"huc12 STRING, {cols}, fire_id BIGINT")
+    return out.select("fire_id", "huc12", *FEATURE_COLUMNS)

@@ -15,7 +15,7 @@ from basinrisk.operators.model import (MODEL_FEATURES, DebrisFlowModel, ForestPa
                                        _vectors)
 from basinrisk.operators.scoring import hazard_index
 from basinrisk.plans.workspace import Workspace
-from basinrisk.session import output_dir
+from basinrisk.session import cut_lineage, output_dir
 
 
 def parent_unit(huc12_col):
@@ -24,9 +24,13 @@ def parent_unit(huc12_col):
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model rows: the eleven features (NULL as 0) and the label per fire and basin."""
+    """Model rows: the eleven features (NULL as 0) and the label per fire and basin.
+
+    The rows are written to the shared checkpoint folder: model fitting
+    passes over them many times and must not re-run the feature build.
+    """
     ws = Workspace(spark, data_dir)
-    return training_set(ws.features, ws.labels)
+    return cut_lineage(training_set(ws.features, ws.labels))
 
 
 def folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncalibrated forest probability of every model row."""
-    rows = training_rows(spark, data_dir).persist()
+    rows = training_rows(spark, data_dir)
     model = fit_forest(rows)
     return forest_scores(model, _vectors(rows), "raw_prob").select("fire_id", "huc12", "raw_prob")
 
@@ -65,7 +69,7 @@ def trained_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def probabilities(spark: SparkSession, data_dir: str, model: DebrisFlowModel | None = None) -> DataFrame:
     """Calibrated probability and prediction of every feature row."""
     model = model or trained_model(spark, data_dir)
-    feats = Workspace(spark, data_dir).features
+    feats = cut_lineage(Workspace(spark, data_dir).features)
     return model.predict_proba(feats).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
 
 
@@ -87,7 +91,7 @@ def validate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Writes the metrics document as JSON and the in-sample ROC, PR and
     reliability tables (labelled ``in_sample``) next to it.
     """
-    rows = training_rows(spark, data_dir).persist()
+    rows = training_rows(spark, data_dir)
     cv, _ = spatial_cv(rows, parent_unit(F.col("huc12")), params)
     model = DebrisFlowModel(params).fit(rows, importances=False)
     pairs = model.predict_proba(rows).select(F.col("debris_flow").alias("y"),
@@ -110,15 +114,13 @@ def validate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     for name, curve in (("roc_curve", M.roc_curve(pairs)), ("pr_curve", M.pr_curve(pairs)),
                         ("reliability_curve", M.reliability_curve(pairs))):
         curve.withColumn("sample", F.lit("in_sample")).write.mode("overwrite").parquet(f"{base}/{name}")
-    out = spark.read.json(f"{base}/metrics", schema=doc.schema)
-    rows.unpersist()
-    return out
+    return spark.read.json(f"{base}/metrics", schema=doc.schema)
 
 
 def score_table(spark: SparkSession, data_dir: str, model: DebrisFlowModel,
                 weights: dict | None = None) -> DataFrame:
     """Feature rows with model probability, prediction, hazard score and tier."""
-    feats = Workspace(spark, data_dir).features
+    feats = cut_lineage(Workspace(spark, data_dir).features)
     prob = model.predict_proba(feats).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
     hz = hazard_index(feats, prob.select("fire_id", "huc12", "debris_flow_prob"), weights)
     return hz.join(prob.select("fire_id", "huc12", "debris_flow_pred"), ["fire_id", "huc12"])
