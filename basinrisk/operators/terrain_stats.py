@@ -24,50 +24,50 @@ def exact_percentiles(values: DataFrame, key: str, value: str, percentiles=DEFAU
     ``hi`` bound the values for bucketing only; values outside are still
     ranked correctly (they fall into the end buckets).
     """
-    v = values.where(F.col(value).isNotNull()).select(key, F.col(value).alias("v"))
+    v = values.where(F.col(value).isNotNull()).select(key, F.col(value).alias("_ev"))
     width = (hi - lo) / buckets
-    bucket = F.least(F.greatest(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(-1)),
+    bucket = F.least(F.greatest(F.floor((F.col("_ev") - F.lit(lo)) / F.lit(width)), F.lit(-1)),
                      F.lit(buckets)).cast("int")
-    v = v.withColumn("b", bucket)
-    hist = v.groupBy(key, "b").agg(F.count(F.lit(1)).alias("cnt"))
+    v = v.withColumn("_eb", bucket)
+    hist = v.groupBy(key, "_eb").agg(F.count(F.lit(1)).alias("_ecnt"))
     per_key = Window.partitionBy(key)
-    cum = (hist.withColumn("end", F.sum("cnt").over(per_key.orderBy("b")
+    cum = (hist.withColumn("_eend", F.sum("_ecnt").over(per_key.orderBy("_eb")
                                                      .rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("n", F.sum("cnt").over(per_key))
-           .withColumn("start", F.col("end") - F.col("cnt")))
+           .withColumn("_en", F.sum("_ecnt").over(per_key))
+           .withColumn("_estart", F.col("_eend") - F.col("_ecnt")))
     # Wanted ranks: for each percentile the lower and upper order statistic.
     wanted = []
     for p in percentiles:
-        pos = (F.col("n") - 1) * F.lit(p / 100.0)
+        pos = (F.col("_en") - 1) * F.lit(p / 100.0)
         k_lo = F.floor(pos).cast("long")
-        wanted.append(F.struct(F.lit(int(p)).alias("p"), F.lit(0).alias("side"), k_lo.alias("k"),
-                               (pos - k_lo).alias("t")))
-        wanted.append(F.struct(F.lit(int(p)).alias("p"), F.lit(1).alias("side"),
-                               F.least(k_lo + 1, F.col("n") - 1).alias("k"), (pos - k_lo).alias("t")))
-    ranks = (cum.where(F.col("start") == 0).select(key, "n", F.explode(F.array(*wanted)).alias("w"))
-             .select(key, "n", "w.*"))
-    located = ranks.join(cum.select(key, "b", "start", "end"), key) \
-        .where((F.col("k") >= F.col("start")) & (F.col("k") < F.col("end"))) \
-        .select(key, "p", "side", "k", "t", "b", (F.col("k") - F.col("start")).alias("local"))
-    targets = located.select(key, "b").distinct()
-    in_targets = v.join(targets, [key, "b"], "left_semi")
-    distinct_vals = in_targets.groupBy(key, "b", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    per_bucket = Window.partitionBy(key, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    dv = distinct_vals.withColumn("end", F.sum("cnt").over(per_bucket)) \
-        .withColumn("start", F.col("end") - F.col("cnt"))
-    picked = located.join(dv.select(key, "b", F.col("v"), F.col("start").alias("ls"),
-                                    F.col("end").alias("le")), [key, "b"]) \
-        .where((F.col("local") >= F.col("ls")) & (F.col("local") < F.col("le")))
-    out = picked.groupBy(key, "p").agg(
-        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("a"),
-        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("b_"),
-        F.max("t").alias("t"))
+        wanted.append(F.struct(F.lit(int(p)).alias("_ep"), F.lit(0).alias("_eside"), k_lo.alias("_ek"),
+                               (pos - k_lo).alias("_et")))
+        wanted.append(F.struct(F.lit(int(p)).alias("_ep"), F.lit(1).alias("_eside"),
+                               F.least(k_lo + 1, F.col("_en") - 1).alias("_ek"), (pos - k_lo).alias("_et")))
+    ranks = (cum.where(F.col("_estart") == 0).select(key, "_en", F.explode(F.array(*wanted)).alias("_ew"))
+             .select(key, "_en", "_ew.*"))
+    located = ranks.join(cum.select(key, "_eb", "_estart", "_eend"), key) \
+        .where((F.col("_ek") >= F.col("_estart")) & (F.col("_ek") < F.col("_eend"))) \
+        .select(key, "_ep", "_eside", "_ek", "_et", "_eb", (F.col("_ek") - F.col("_estart")).alias("_elocal"))
+    targets = located.select(key, "_eb").distinct()
+    in_targets = v.join(targets, [key, "_eb"], "left_semi")
+    distinct_vals = in_targets.groupBy(key, "_eb", "_ev").agg(F.count(F.lit(1)).alias("_ecnt"))
+    per_bucket = Window.partitionBy(key, "_eb").orderBy("_ev").rowsBetween(Window.unboundedPreceding, 0)
+    dv = distinct_vals.withColumn("_eend", F.sum("_ecnt").over(per_bucket)) \
+        .withColumn("_estart", F.col("_eend") - F.col("_ecnt"))
+    picked = located.join(dv.select(key, "_eb", F.col("_ev"), F.col("_estart").alias("_els"),
+                                    F.col("_eend").alias("_ele")), [key, "_eb"]) \
+        .where((F.col("_elocal") >= F.col("_els")) & (F.col("_elocal") < F.col("_ele")))
+    out = picked.groupBy(key, "_ep").agg(
+        F.max(F.when(F.col("_eside") == 0, F.col("_ev"))).alias("_ea"),
+        F.max(F.when(F.col("_eside") == 1, F.col("_ev"))).alias("_eb2"),
+        F.max("_et").alias("_et"))
     # Linear interpolation in the form NumPy uses (from the nearer end).
-    diff = F.col("b_") - F.col("a")
-    interp = F.when(F.col("t") >= 0.5, F.col("b_") - diff * (F.lit(1.0) - F.col("t"))) \
-        .otherwise(F.col("a") + diff * F.col("t"))
-    out = out.select(key, "p", interp.alias("q"))
-    return out.groupBy(key).pivot("p", [int(p) for p in percentiles]).agg(F.first("q")) \
+    diff = F.col("_eb2") - F.col("_ea")
+    interp = F.when(F.col("_et") >= 0.5, F.col("_eb2") - diff * (F.lit(1.0) - F.col("_et"))) \
+        .otherwise(F.col("_ea") + diff * F.col("_et"))
+    out = out.select(key, "_ep", interp.alias("_eq"))
+    return out.groupBy(key).pivot("_ep", [int(p) for p in percentiles]).agg(F.first("_eq")) \
         .select(key, *[F.col(str(int(p))).alias(f"p{int(p)}") for p in percentiles])
 
 
