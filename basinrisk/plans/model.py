@@ -30,7 +30,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     passes over them many times and must not re-run the feature build.
     """
     ws = Workspace(spark, data_dir)
-    return cut_lineage(training_set(ws.features, ws.labels))
+    return cut_lineage(training_set(ws.feature_table, ws.labels))
 
 
 def folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def trained_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def probabilities(spark: SparkSession, data_dir: str, model: DebrisFlowModel | None = None) -> DataFrame:
     """Calibrated probability and prediction of every feature row."""
     model = model or trained_model(spark, data_dir)
-    feats = cut_lineage(Workspace(spark, data_dir).features)
+    feats = Workspace(spark, data_dir).feature_table
     return model.predict_proba(feats).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
 
 
@@ -120,7 +120,7 @@ def validate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def score_table(spark: SparkSession, data_dir: str, model: DebrisFlowModel,
                 weights: dict | None = None) -> DataFrame:
     """Feature rows with model probability, prediction, hazard score and tier."""
-    feats = cut_lineage(Workspace(spark, data_dir).features)
+    feats = Workspace(spark, data_dir).feature_table
     prob = model.predict_proba(feats).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
     hz = hazard_index(feats, prob.select("fire_id", "huc12", "debris_flow_prob"), weights)
     return hz.join(prob.select("fire_id", "huc12", "debris_flow_pred"), ["fire_id", "huc12"])

@@ -11,7 +11,7 @@ from basinrisk.plans.workspace import Workspace
 
 def normalized_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped, min-max scaled hazard components within each fire."""
-    feats = Workspace(spark, data_dir).features
+    feats = Workspace(spark, data_dir).feature_table
     comps = {k: v for k, v in CAPS.items() if k != "debris_flow_prob"}
     return normalize(feats.select("fire_id", "huc12", *comps), comps).select(
         "fire_id", "huc12", *[F.col(f"norm_{k}") for k in comps])

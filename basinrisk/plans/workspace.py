@@ -19,6 +19,7 @@ from basinrisk.operators.rain import precip_basin_stats
 from basinrisk.operators.rasterize import basin_cells
 from basinrisk.operators.terrain import terrain
 from basinrisk.operators.terrain_stats import terrain_basin_stats
+from basinrisk.session import cut_lineage
 from basinrisk.sources import read_table
 from basinrisk.sources.basins import clean_basins
 from basinrisk.sources.burn import clean_burn_cells
@@ -106,6 +107,16 @@ class Workspace:
     def precip_stats(self) -> DataFrame:
         return precip_basin_stats(self.burn_pairs, self.members("rain"), self.rain, self.fires)
 
+    @cached_property
+    def feature_table(self) -> DataFrame:
+        """The feature table written once to the shared checkpoint folder.
+
+        Scoring, normalisation and model jobs read it several times (self
+        joins, per-fire bounds, repeated fits); reading the written table
+        keeps their plans small instead of re-planning the whole build.
+        """
+        return cut_lineage(self.features)
+
     @cached_property
     def features(self) -> DataFrame:
         """One row per burn pair: burn, terrain and rain features (NULL if absent)."""
