@@ -1,8 +1,10 @@
 """Lazy access to the clean inputs and shared intermediate tables of one data folder.
 
-Every property builds a DataFrame plan on first use and returns the same
-object afterwards, so jobs that need the same intermediate (for example the
-burn-cell-to-basin join) share one plan and Spark can reuse its exchanges.
+Every property builds its DataFrame on first use and returns the same object
+afterwards. Intermediates read by several later stages (clean burn cells,
+basin membership per grid, the terrain raster, the feature table) are written
+once to the shared checkpoint folder, which keeps later plans short and lets
+a lost executor's work be re-read instead of recomputed.
 """
 
 from __future__ import annotations
@@ -50,7 +52,8 @@ class Workspace:
 
     @cached_property
     def burn(self) -> DataFrame:
-        return clean_burn_cells(self.raw("burn_cells"), self.grids["burn"])[0]
+        """Clean burn cells, written once: pairs, statistics and rain boxes all read them."""
+        return cut_lineage(clean_burn_cells(self.raw("burn_cells"), self.grids["burn"])[0])
 
     @cached_property
     def dem(self) -> DataFrame:
@@ -80,13 +83,15 @@ class Workspace:
     def members(self, grid_name: str) -> DataFrame:
         cache = self.__dict__.setdefault("_members", {})
         if grid_name not in cache:
-            cache[grid_name] = basin_cells(self.basins.select("huc12", "geometry"),
-                                           self.grids[grid_name])
+            # Written once per grid: several statistics join to the same membership.
+            cache[grid_name] = cut_lineage(basin_cells(self.basins.select("huc12", "geometry"),
+                                                       self.grids[grid_name]))
         return cache[grid_name]
 
     @cached_property
     def terrain(self) -> DataFrame:
-        return terrain(self.dem, self.grids["dem"])
+        """Slope, aspect and ruggedness of every DEM cell, written once."""
+        return cut_lineage(terrain(self.dem, self.grids["dem"]))
 
     @cached_property
     def burn_pairs(self) -> DataFrame:

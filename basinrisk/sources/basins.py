@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinrisk.functions.geometry import decode_wkb, n_parts, n_vertices
-from basinrisk.session import ship_package
+from basinrisk.functions.geometry import n_parts, n_vertices, with_decoded_geometry
 
 WHITESPACE_TRIM = r"^\s+|\s+$"
 
@@ -24,10 +23,9 @@ def clean_basins(basins: DataFrame, id_col: str = "huc12") -> tuple[DataFrame, D
     trimmed id remains: exact repeats collapse and the latest ``loaded_at``
     wins. The clean table keeps the original WKB in ``wkb`` for writers.
     """
-    ship_package(basins.sparkSession)
-    decoded = basins.select(
+    decoded = with_decoded_geometry(basins.select(
         trim_id(F.col(id_col)).alias("huc12"), "name", "states", "area_sqkm", "loaded_at",
-        F.col("geometry").alias("wkb"), decode_wkb(F.col("geometry")).alias("geometry"))
+        F.col("geometry").alias("wkb")))
     quarantine = (decoded.where(F.col("geometry").isNull())
                   .select("huc12", "name", "states", "area_sqkm", "loaded_at", "wkb",
                           F.when(F.col("wkb").isNull(), F.lit("missing_geometry"))
