@@ -1,8 +1,10 @@
 """Coordinate transforms as Spark column arithmetic.
 
 Supported: geographic EPSG:4326 / EPSG:4269 (identity, treated as the same
-datum) and EPSG:5070 (NAD83 / Conus Albers, equal-area conic on GRS80),
-after Snyder (1987), Map Projections: A Working Manual, ch. 14.
+datum), EPSG:5070 (NAD83 / Conus Albers, equal-area conic on GRS80) and UTM
+north zones (EPSG:326zz on WGS84, EPSG:269zz on GRS80), after Snyder (1987),
+Map Projections: A Working Manual, chapters 8 and 14. Forward transforms are
+closed-form column expressions; inverses iterate and run vectorised in NumPy.
 """
 
 from __future__ import annotations
@@ -100,11 +102,105 @@ class Albers:
         return rho * math.sin(theta), self.rho0 - rho * math.cos(theta)
 
 
+# WGS84 ellipsoid (UTM zones EPSG:326xx); NAD83 UTM zones (EPSG:269xx) use GRS80.
+WGS84_A = 6378137.0
+WGS84_INV_F = 298.257223563
+UTM_SCALE = 0.9996
+UTM_FALSE_EASTING = 500000.0
+
+
+class TransverseMercator:
+    """Ellipsoidal transverse Mercator (Snyder 1987, ch. 8), as used by UTM north zones."""
+
+    def __init__(self, lon_0: float, k0: float = UTM_SCALE, false_easting: float = UTM_FALSE_EASTING,
+                 a: float = WGS84_A, inv_f: float = WGS84_INV_F):
+        f = 1.0 / inv_f
+        self.a, self.k0, self.fe = a, k0, false_easting
+        self.e2 = 2 * f - f * f
+        self.ep2 = self.e2 / (1 - self.e2)
+        self.lon_0 = math.radians(lon_0)
+        e2 = self.e2
+        self.m1 = 1 - e2 / 4 - 3 * e2 ** 2 / 64 - 5 * e2 ** 3 / 256
+        self.m2 = 3 * e2 / 8 + 3 * e2 ** 2 / 32 + 45 * e2 ** 3 / 1024
+        self.m3 = 15 * e2 ** 2 / 256 + 45 * e2 ** 3 / 1024
+        self.m4 = 35 * e2 ** 3 / 3072
+
+    def forward(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+        phi = F.radians(lat)
+        s, c = F.sin(phi), F.cos(phi)
+        n = F.lit(self.a) / F.sqrt(F.lit(1.0) - F.lit(self.e2) * s * s)
+        t = F.tan(phi) * F.tan(phi)
+        cc = F.lit(self.ep2) * c * c
+        a_ = (F.radians(lon) - F.lit(self.lon_0)) * c
+        m = F.lit(self.a) * (F.lit(self.m1) * phi - F.lit(self.m2) * F.sin(2 * phi)
+                             + F.lit(self.m3) * F.sin(4 * phi) - F.lit(self.m4) * F.sin(6 * phi))
+        x = F.lit(self.k0) * n * (a_ + (F.lit(1.0) - t + cc) * a_ ** 3 / 6
+                                  + (F.lit(5.0) - 18 * t + t * t + 72 * cc - F.lit(58 * self.ep2)) * a_ ** 5 / 120) \
+            + F.lit(self.fe)
+        y = F.lit(self.k0) * (m + n * F.tan(phi) * (
+            a_ ** 2 / 2 + (F.lit(5.0) - t + 9 * cc + 4 * cc * cc) * a_ ** 4 / 24
+            + (F.lit(61.0) - 58 * t + t * t + 600 * cc - F.lit(330 * self.ep2)) * a_ ** 6 / 720))
+        return x, y
+
+    def forward_py(self, lon, lat):
+        import numpy as np
+        x, y = self.forward_np(np.array([lon], dtype=float), np.array([lat], dtype=float))
+        return float(x[0]), float(y[0])
+
+    def forward_np(self, lon, lat):
+        import numpy as np
+        phi = np.radians(lat)
+        s, c = np.sin(phi), np.cos(phi)
+        n = self.a / np.sqrt(1 - self.e2 * s * s)
+        t = np.tan(phi) ** 2
+        cc = self.ep2 * c * c
+        a_ = (np.radians(lon) - self.lon_0) * c
+        m = self.a * (self.m1 * phi - self.m2 * np.sin(2 * phi) + self.m3 * np.sin(4 * phi)
+                      - self.m4 * np.sin(6 * phi))
+        x = self.k0 * n * (a_ + (1 - t + cc) * a_ ** 3 / 6
+                           + (5 - 18 * t + t * t + 72 * cc - 58 * self.ep2) * a_ ** 5 / 120) + self.fe
+        y = self.k0 * (m + n * np.tan(phi) * (a_ ** 2 / 2 + (5 - t + 9 * cc + 4 * cc * cc) * a_ ** 4 / 24
+                                              + (61 - 58 * t + t * t + 600 * cc - 330 * self.ep2) * a_ ** 6 / 720))
+        return x, y
+
+    def inverse_np(self, x, y):
+        import numpy as np
+        e2, ep2 = self.e2, self.ep2
+        mu = (y / self.k0) / (self.a * self.m1)
+        e1 = (1 - math.sqrt(1 - e2)) / (1 + math.sqrt(1 - e2))
+        phi1 = (mu + (3 * e1 / 2 - 27 * e1 ** 3 / 32) * np.sin(2 * mu)
+                + (21 * e1 ** 2 / 16 - 55 * e1 ** 4 / 32) * np.sin(4 * mu)
+                + (151 * e1 ** 3 / 96) * np.sin(6 * mu) + (1097 * e1 ** 4 / 512) * np.sin(8 * mu))
+        s1, c1 = np.sin(phi1), np.cos(phi1)
+        cc1 = ep2 * c1 * c1
+        t1 = np.tan(phi1) ** 2
+        n1 = self.a / np.sqrt(1 - e2 * s1 * s1)
+        r1 = self.a * (1 - e2) / (1 - e2 * s1 * s1) ** 1.5
+        d = (x - self.fe) / (n1 * self.k0)
+        phi = phi1 - (n1 * np.tan(phi1) / r1) * (
+            d ** 2 / 2 - (5 + 3 * t1 + 10 * cc1 - 4 * cc1 ** 2 - 9 * ep2) * d ** 4 / 24
+            + (61 + 90 * t1 + 298 * cc1 + 45 * t1 ** 2 - 252 * ep2 - 3 * cc1 ** 2) * d ** 6 / 720)
+        lam = self.lon_0 + (d - (1 + 2 * t1 + cc1) * d ** 3 / 6
+                            + (5 - 2 * cc1 + 28 * t1 - 3 * cc1 ** 2 + 8 * ep2 + 24 * t1 ** 2) * d ** 5 / 120) / c1
+        return np.degrees(lam), np.degrees(phi)
+
+    inverse_df = Albers.inverse_df
+
+
 def projection(crs: str):
+    """Projection object for a supported code: EPSG:5070, EPSG:326zz or EPSG:269zz (UTM north)."""
     crs = crs.upper()
     if crs == "EPSG:5070":
         return Albers(**ALBERS_5070)
-    raise ValueError(f"unsupported coordinate system {crs}; supported: EPSG:4326, EPSG:5070")
+    if crs.startswith("EPSG:"):
+        code = int(crs.split(":")[1])
+        zone = code % 100
+        if 32601 <= code <= 32660:
+            return TransverseMercator(-183.0 + 6 * zone)
+        if 26901 <= code <= 26923:
+            return TransverseMercator(-183.0 + 6 * zone, a=GRS80_A, inv_f=GRS80_INV_F)
+    raise ValueError(f"unsupported coordinate system {crs}; supported: EPSG:4326, EPSG:5070, "
+                     "EPSG:326zz and EPSG:269zz (UTM north)")
 
 
 def forward(x: Column, y: Column, src: str, dst: str) -> tuple[Column, Column]:

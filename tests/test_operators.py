@@ -204,3 +204,22 @@ def test_ece_bin_edges(spark):
     out = M.reliability_curve(_pairs(spark, [1], [0.3])).first()
     assert out["bin"] == 2
     assert M.ece_bin(F.lit(0.3)) is not None
+
+
+def test_projections_round_trip(spark):
+    import numpy as np
+    from basinrisk.functions.projection import projection
+    lon = np.array([-121.0, -120.2, -119.5])
+    lat = np.array([39.1, 40.0, 41.3])
+    for code in ("EPSG:5070", "EPSG:32610", "EPSG:26911"):
+        p = projection(code)
+        xy = [p.forward_py(a, b) for a, b in zip(lon, lat)]
+        back_lon, back_lat = p.inverse_np(np.array([v[0] for v in xy]), np.array([v[1] for v in xy]))
+        assert np.allclose(back_lon, lon, atol=1e-7) and np.allclose(back_lat, lat, atol=1e-7)
+        df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(lon, lat)], "lon double, lat double")
+        cols = p.forward(F.col("lon"), F.col("lat"))
+        got = df.select(cols[0].alias("x"), cols[1].alias("y")).collect()
+        assert np.allclose([(r["x"], r["y"]) for r in got], xy, atol=1e-6)
+    utm = projection("EPSG:32610")
+    x, y = utm.forward_py(-123.0, 0.0)  # on the zone's central meridian at the equator
+    assert abs(x - 500000.0) < 1e-6 and abs(y) < 1e-6
