@@ -317,8 +317,11 @@ def spatial_cv(rows: DataFrame, group=None, params: ForestParams | None = None)
         groups = [r[0] for r in data.select("_group").distinct().orderBy("_group").collect()]
         pooled = None
         for name in groups:
-            model = DebrisFlowModel(params).fit(data.where(F.col("_group") != name).drop("_group"),
-                                                importances=False)
+            try:
+                model = DebrisFlowModel(params).fit(data.where(F.col("_group") != name).drop("_group"),
+                                                    importances=False)
+            except ValueError as err:
+                raise ValueError(f"cannot fit the model without group {name!r}: {err}") from err
             held = model.predict_proba(data.where(F.col("_group") == name)) \
                 .select(*KEYS, F.col("debris_flow").alias("y"), F.col("debris_flow_prob").alias("p"))
             pooled = held if pooled is None else pooled.unionByName(held)

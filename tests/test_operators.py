@@ -223,3 +223,20 @@ def test_projections_round_trip(spark):
     utm = projection("EPSG:32610")
     x, y = utm.forward_py(-123.0, 0.0)  # on the zone's central meridian at the equator
     assert abs(x - 500000.0) < 1e-6 and abs(y) < 1e-6
+
+
+def test_percentile_paths_agree(spark):
+    from basinrisk.operators.terrain_stats import terrain_basin_stats
+    import random
+    rnd = random.Random(2)
+    terr = spark.createDataFrame([(r, c, rnd.uniform(100, 200), round(rnd.uniform(0, 45), 1),
+                                   rnd.uniform(0, 5)) for r in range(20) for c in range(20)],
+                                 "row int, col int, elevation double, slope double, tri double")
+    members = spark.createDataFrame([("A" if c < 12 else "B", r, c) for r in range(20) for c in range(20)]
+                                    + [("B", r, 11) for r in range(20)], "huc12 string, r int, c int")
+    small = {r["huc12"]: r for r in terrain_basin_stats(terr, members).collect()}
+    large = {r["huc12"]: r for r in terrain_basin_stats(terr, members, group_limit=0).collect()}
+    for k in ("A", "B"):
+        for col in ("slope_p50", "slope_p75", "slope_p90"):
+            assert small[k][col] == pytest.approx(large[k][col], abs=1e-9)
+        assert small[k]["n_cells"] == large[k]["n_cells"]
