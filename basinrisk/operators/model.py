@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -216,23 +217,31 @@ class DebrisFlowModel:
         if counts["P"] < MIN_PER_CLASS or counts["N"] < MIN_PER_CLASS:
             raise ValueError(f"need at least {MIN_PER_CLASS} rows of each class, got "
                              f"{counts['P']} positive and {counts['N']} negative")
+        if p.calibration not in ("sigmoid", "isotonic"):
+            raise ValueError("calibration must be 'sigmoid' or 'isotonic'")
         data = _vectors(stratified_folds(rows, p.n_folds)).persist()
+
+        def fold(k):
+            forest = _forest(p).fit(data.where(F.col("fold") != k))
+            held = forest_scores(forest, data.where(F.col("fold") == k), "score")
+            cal = fit_sigmoid(held) if p.calibration == "sigmoid" else fit_isotonic(held)
+            return forest, cal
+
+        def full_forest():
+            return _forest(p).fit(data)
+
         try:
-            forests, calibrators = [], []
-            for k in range(p.n_folds):
-                forest = _forest(p).fit(data.where(F.col("fold") != k))
-                held = forest_scores(forest, data.where(F.col("fold") == k), "score")
-                if p.calibration == "sigmoid":
-                    calibrators.append(fit_sigmoid(held))
-                elif p.calibration == "isotonic":
-                    calibrators.append(fit_isotonic(held))
-                else:
-                    raise ValueError("calibration must be 'sigmoid' or 'isotonic'")
-                forests.append(forest)
-            if importances:
-                full = _forest(p).fit(data)
-                vals = full.featureImportances.toArray()
-                self.importances = [(f, float(v)) for f, v in zip(self.feature_columns, vals)]
+            data.count()
+            # Folds are independent: their MLlib jobs are submitted concurrently.
+            with ThreadPoolExecutor(max_workers=p.n_folds + 1) as pool:
+                futures = [pool.submit(fold, k) for k in range(p.n_folds)]
+                full = pool.submit(full_forest) if importances else None
+                fitted = [f.result() for f in futures]
+                if full is not None:
+                    vals = full.result().featureImportances.toArray()
+                    self.importances = [(f, float(v)) for f, v in zip(self.feature_columns, vals)]
+            forests = [f for f, _ in fitted]
+            calibrators = [c for _, c in fitted]
         finally:
             data.unpersist()
         self.forests, self.calibrators = forests, calibrators

@@ -67,8 +67,11 @@ def trained_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def probabilities(spark: SparkSession, data_dir: str, model: DebrisFlowModel | None = None) -> DataFrame:
-    """Calibrated probability and prediction of every feature row."""
-    model = model or trained_model(spark, data_dir)
+    """Calibrated probability and prediction of every feature row.
+
+    Without a model, one is fitted on the labelled model rows first.
+    """
+    model = model or DebrisFlowModel().fit(training_rows(spark, data_dir), importances=False)
     feats = Workspace(spark, data_dir).feature_table
     return model.predict_proba(feats).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
 
