@@ -92,15 +92,45 @@ def tri_expr(prefix: str = "z_") -> Column:
     return F.sqrt(total)
 
 
+def _reflect(i, n: int):
+    """Mirror an index into 0 … n − 1: −1 reads 0 and n reads n − 1."""
+    return F.when(i < 0, -i - 1).when(i >= n, F.lit(2 * n) - i - 1).otherwise(i)
+
+
+def ruggedness_window(dem: DataFrame, grid: Grid, window: int, value: str = "elevation") -> DataFrame:
+    """Ruggedness over an odd N × N window with mirrored borders.
+
+    Each cell lists its N² (mirrored) window positions, which are
+    equi-joined to the DEM on cell keys and summed per cell; the expansion is
+    N² rows per cell, bounded by the window, not by the data.
+    """
+    if window % 2 == 0 or window < 1:
+        raise ValueError("window must be odd")
+    h = window // 2
+    offsets = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc"))
+                        for dr in range(-h, h + 1) for dc in range(-h, h + 1)])
+    cells = dem.select("row", "col", F.col(value).alias("zc"))
+    spread = cells.select("row", "col", "zc", F.explode(offsets).alias("o")).select(
+        "row", "col", "zc", _reflect(F.col("row") + F.col("o.dr"), grid.n_rows).alias("sr"),
+        _reflect(F.col("col") + F.col("o.dc"), grid.n_cols).alias("sc"))
+    source = dem.select(F.col("row").alias("sr"), F.col("col").alias("sc"), F.col(value).alias("z"))
+    sums = spread.join(source, ["sr", "sc"], "left").groupBy("row", "col", "zc").agg(
+        F.count("z").alias("n"), F.sum((F.col("z") - F.col("zc")) ** 2).alias("ss"))
+    return sums.select("row", "col", F.when(F.col("zc").isNotNull() & (F.col("n") == window * window),
+                                            F.sqrt("ss")).alias("tri"))
+
+
 def terrain(dem: DataFrame, grid: Grid, window: int = 3) -> DataFrame:
     """Slope, aspect and ruggedness of every DEM cell in one neighbourhood pass."""
     if window % 2 == 0:
         raise ValueError("window must be odd")
-    if window != 3:
-        raise NotImplementedError("only the 3 x 3 ruggedness window is supported")
     nb = gradients(neighbourhood(dem, grid, reflect=True), grid)
-    return nb.select("row", "col", F.col("z_c").alias("elevation"), slope_expr().alias("slope"),
-                     aspect_expr().alias("aspect"), tri_expr().alias("tri"))
+    if window == 3:
+        return nb.select("row", "col", F.col("z_c").alias("elevation"), slope_expr().alias("slope"),
+                         aspect_expr().alias("aspect"), tri_expr().alias("tri"))
+    base = nb.select("row", "col", F.col("z_c").alias("elevation"), slope_expr().alias("slope"),
+                     aspect_expr().alias("aspect"))
+    return base.join(ruggedness_window(dem, grid, window), ["row", "col"])
 
 
 def slope(dem: DataFrame, grid: Grid) -> DataFrame:
@@ -114,10 +144,11 @@ def aspect(dem: DataFrame, grid: Grid, downhill: bool = False) -> DataFrame:
 
 
 def ruggedness(dem: DataFrame, grid: Grid, window: int = 3) -> DataFrame:
+    """sqrt(Σ (z_n − z_centre)²) over the window; NULL if any value in it is NULL or missing."""
     if window % 2 == 0:
         raise ValueError("window must be odd")
     if window != 3:
-        raise NotImplementedError("only the 3 x 3 ruggedness window is supported")
+        return ruggedness_window(dem, grid, window)
     nb = neighbourhood(dem, grid, reflect=True)
     return nb.select("row", "col", tri_expr().alias("tri"))
 

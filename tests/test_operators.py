@@ -240,3 +240,33 @@ def test_percentile_paths_agree(spark):
         for col in ("slope_p50", "slope_p75", "slope_p90"):
             assert small[k][col] == pytest.approx(large[k][col], abs=1e-9)
         assert small[k]["n_cells"] == large[k]["n_cells"]
+
+
+def test_ruggedness_wider_window_matches_brute_force(spark):
+    import random
+    from basinrisk.operators.terrain import ruggedness_window
+    rnd = random.Random(9)
+    n_rows, n_cols = 6, 7
+    z = [[rnd.uniform(0, 50) for _ in range(n_cols)] for _ in range(n_rows)]
+    z[2][3] = None
+    g = _grid(n_rows, n_cols)
+    df = spark.createDataFrame([(r, c, z[r][c]) for r in range(n_rows) for c in range(n_cols)],
+                               "row int, col int, elevation double")
+
+    def refl(i, n):
+        return -i - 1 if i < 0 else (2 * n - i - 1 if i >= n else i)
+
+    for window in (3, 5):
+        got = {(r["row"], r["col"]): r["tri"] for r in ruggedness_window(df, g, window).collect()}
+        h = window // 2
+        for r in range(n_rows):
+            for c in range(n_cols):
+                vals = [z[refl(r + dr, n_rows)][refl(c + dc, n_cols)]
+                        for dr in range(-h, h + 1) for dc in range(-h, h + 1)]
+                if z[r][c] is None or any(v is None for v in vals):
+                    assert got[(r, c)] is None
+                else:
+                    assert got[(r, c)] == pytest.approx(math.sqrt(sum((v - z[r][c]) ** 2 for v in vals)))
+    three = {(r["row"], r["col"]): r["tri"] for r in ruggedness(df, g).collect()}
+    wide = {(r["row"], r["col"]): r["tri"] for r in ruggedness_window(df, g, 3).collect()}
+    assert all((three[k] is None and wide[k] is None) or three[k] == pytest.approx(wide[k]) for k in three)
