@@ -256,3 +256,41 @@ SELECT c."row", c.col, s.wz / s.ws AS elevation
 FROM cells c LEFT JOIN (
   SELECT "row", col, sum(w * z) AS wz, sum(w) AS ws FROM w WHERE w > 0 GROUP BY "row", col) s
   ON s."row" = c."row" AND s.col = c.col"""
+
+# The two statements below also read a ``basin_cells`` view (grid_name, huc12, r, c):
+# the polygon join itself is checked against a brute force elsewhere.
+
+BURN_STATS_OVER_CELLS_SQL = f"""WITH {_CLEAN_BURN},
+j AS (SELECT b.fire_id, m.huc12, b.dnbr, {_SEVERITY.format(v='b.dnbr')} AS sev FROM burn_clean b
+      JOIN basin_cells m ON m.grid_name = 'burn' AND m.r = b."row" AND m.c = b.col
+      WHERE b.dnbr IS NOT NULL)
+SELECT fire_id, huc12, avg(dnbr) AS mean_dnbr, stddev_pop(dnbr) AS std_dnbr, max(dnbr) AS max_dnbr,
+  100.0 * count(*) FILTER (WHERE sev >= 3) / count(*) AS pct_high_severity,
+  100.0 * count(*) FILTER (WHERE sev <= 0) / count(*) AS pct_unburned,
+  count(*) FILTER (WHERE sev >= 1) * pow((SELECT res_x FROM burn_grid) * 111.0, 2) AS burn_area_km2,
+  count(*) AS n_cells
+FROM j GROUP BY fire_id, huc12"""
+
+PRECIP_STATS_OVER_CELLS_SQL = f"""WITH {_CLEAN_BURN}, {_CURATED_RAIN},
+pairs AS (SELECT DISTINCT b.fire_id, m.huc12 FROM burn_clean b
+          JOIN basin_cells m ON m.grid_name = 'burn' AND m.r = b."row" AND m.c = b.col),
+cut AS (SELECT f.fire_id, r.time, r.r, r.c, r.precip_mm_h FROM rain_curated r CROSS JOIN fire_events f
+        WHERE r.time >= f.rain_start AND (f.rain_end IS NULL OR r.time <= f.rain_end)),
+roll AS (SELECT fire_id, r, c,
+  sum(precip_mm_h) OVER (PARTITION BY fire_id, r, c ORDER BY time
+                         RANGE BETWEEN INTERVAL 5 HOURS PRECEDING AND CURRENT ROW) AS a6,
+  sum(precip_mm_h) OVER (PARTITION BY fire_id, r, c ORDER BY time
+                         RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW) AS a24,
+  sum(precip_mm_h) OVER (PARTITION BY fire_id, r, c ORDER BY time
+                         RANGE BETWEEN INTERVAL 71 HOURS PRECEDING AND CURRENT ROW) AS a72
+  FROM cut),
+peaks AS (SELECT fire_id, r, c, max(a6) AS p6, max(a24) AS p24, max(a72) AS p72 FROM roll GROUP BY ALL),
+st AS (SELECT p.fire_id, p.huc12, avg(k.p6) AS mean_6, max(k.p6) AS max_6, avg(k.p24) AS mean_24,
+              max(k.p24) AS max_24, avg(k.p72) AS mean_72, max(k.p72) AS max_72
+       FROM pairs p JOIN basin_cells m ON m.grid_name = 'rain' AND m.huc12 = p.huc12
+       JOIN peaks k ON k.fire_id = p.fire_id AND k.r = m.r AND k.c = m.c GROUP BY p.fire_id, p.huc12)
+SELECT p.fire_id, p.huc12, st.mean_6 AS mean_accum_6h_mm, st.max_6 AS max_accum_6h_mm,
+       st.mean_24 AS mean_accum_24h_mm, st.max_24 AS max_accum_24h_mm,
+       st.mean_72 AS mean_accum_72h_mm, st.max_72 AS max_accum_72h_mm,
+       CASE WHEN st.max_24 >= 25 THEN 1 ELSE 0 END AS precip_exceedance_flag
+FROM pairs p LEFT JOIN st ON st.fire_id = p.fire_id AND st.huc12 = p.huc12"""

@@ -34,3 +34,14 @@ def test_job_matches_sql(spark, data_root, scale, name):
     job, sql = CASES[name]
     d = f"{data_root}/{scale}"
     assert compare(job(spark, d), duck(d), sql, rel=1e-7, abs_=1e-7) == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_basin_statistics_over_the_same_cells(spark, data_root, scale):
+    from basinrisk.plans.workspace import Workspace
+    d = f"{data_root}/{scale}"
+    ws = Workspace(spark, d)
+    con = duck(d)
+    con.register("basin_cells", ws.members("burn").unionByName(ws.members("rain")).toPandas())
+    assert compare(ws.burn_stats, con, R.BURN_STATS_OVER_CELLS_SQL, rel=1e-7, abs_=1e-7) == []
+    assert compare(ws.precip_stats, con, R.PRECIP_STATS_OVER_CELLS_SQL, rel=1e-7, abs_=1e-7) == []
