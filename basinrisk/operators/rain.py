@@ -150,3 +150,21 @@ def precip_basin_stats(pairs: DataFrame, rain_members: DataFrame, rain: DataFram
     flag_src = F.col("max_accum_24h_mm") if 24 in windows else F.lit(0.0)
     return out.withColumn("precip_exceedance_flag",
                           F.coalesce((flag_src >= F.lit(threshold_mm)).cast("int"), F.lit(0)))
+
+
+def event_peaks(cut: DataFrame, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """Per (fire_id, r, c): each trailing total's peak in the cut rain and the hour it ended.
+
+    ``cut`` is rain already cut to each fire (fire_id, time, r, c,
+    precip_mm_h), e.g. by :func:`event_window`. Among equal peaks the earliest
+    hour is reported. The peaks are one partial aggregate per cell.
+    """
+    rolled = rolling_precip(cut, windows, keys=("fire_id", "r", "c"))
+    aggs = [F.max(F.struct(F.col(f"accum_{n}h_mm").alias("v"), (-F.col("time").cast("long")).alias("o"),
+                           F.col("time").alias("t"))).alias(f"_p{n}") for n in windows]
+    out = rolled.groupBy("fire_id", "r", "c").agg(*aggs)
+    cols = []
+    for n in windows:
+        cols += [F.col(f"_p{n}.v").alias(f"peak_{n}h_mm"),
+                 F.when(F.col(f"_p{n}.v").isNotNull(), F.col(f"_p{n}.t")).alias(f"peak_{n}h_end")]
+    return out.select("fire_id", "r", "c", *cols)

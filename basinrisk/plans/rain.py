@@ -37,3 +37,10 @@ def fire_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 def basin_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fire and basin peak trailing totals and the 25 mm flag."""
     return Workspace(spark, data_dir).precip_stats
+
+
+def fire_rain_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fire and rain cell in its scene box: peak 6, 24 and 72 hour totals in the rain window and when each ended."""
+    ws = Workspace(spark, data_dir)
+    cut = R.event_window(ws.rain, ws.fires, ws.burn, ws.grids["burn"], ws.grids["rain"])
+    return R.event_peaks(cut)

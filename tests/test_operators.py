@@ -270,3 +270,11 @@ def test_ruggedness_wider_window_matches_brute_force(spark):
     three = {(r["row"], r["col"]): r["tri"] for r in ruggedness(df, g).collect()}
     wide = {(r["row"], r["col"]): r["tri"] for r in ruggedness_window(df, g, 3).collect()}
     assert all((three[k] is None and wide[k] is None) or three[k] == pytest.approx(wide[k]) for k in three)
+
+
+def test_event_peaks_report_earliest_peak_hour(spark):
+    from basinrisk.operators.rain import event_peaks
+    cut = _rain(spark, [1.0, 9.0, 2.0, 9.0, None]).withColumn("fire_id", F.lit(7))
+    out = event_peaks(cut, windows=(1, 2)).first()
+    assert out["peak_1h_mm"] == 9.0 and out["peak_1h_end"].hour == 1
+    assert out["peak_2h_mm"] == 11.0 and out["peak_2h_end"].hour == 2
