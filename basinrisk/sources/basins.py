@@ -21,7 +21,7 @@ def clean_basins(basins: DataFrame, id_col: str = "huc12") -> tuple[DataFrame, D
     Rows whose geometry is missing or not a valid closed little-endian
     Polygon / MultiPolygon go to quarantine. Among valid rows, one row per
     trimmed id remains: exact repeats collapse and the latest ``loaded_at``
-    wins. The clean table keeps the original WKB in ``wkb`` for writers.
+    wins. The clean table keeps the input WKB in ``wkb`` for writers.
     """
     decoded = with_decoded_geometry(basins.select(
         trim_id(F.col(id_col)).alias("huc12"), "name", "states", "area_sqkm", "loaded_at",
