@@ -15,6 +15,7 @@ T0 = dt.datetime(2026, 10, 1)
 
 
 def test_wkb_round_trip_and_rejects():
+    # the broken geometries below are deliberately corrupted, made up for the test
     wkb = encode_polygon_wkb([SQUARE])
     assert decode_polygon_wkb(wkb)[0][0][2] == {"x": 1.0, "y": 1.0}
     multi = encode_polygon_wkb([SQUARE, SQUARE])
@@ -28,6 +29,7 @@ def test_wkb_round_trip_and_rejects():
 
 
 def test_basins_dedupe_and_quarantine(spark):
+    # made-up basins; the unclosed ring is a deliberately corrupted geometry
     good = encode_polygon_wkb([SQUARE])
     newer = encode_polygon_wkb([[[(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 0.0)]]])
     bad = encode_polygon_wkb([[SQUARE[0][:-1] + [(0.5, 0.5)]]])
