@@ -48,13 +48,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when it is unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not value:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        value = fallback
-    elif not spark.sparkContext.getCheckpointDir():
+    """Use the session's checkpoint folder, or ``fallback`` when it is unset.
+
+    On a cluster ``fallback`` must be a folder that all executors share.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or fallback
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value
 
@@ -85,7 +84,7 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -99,7 +98,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED or spark.conf.get("spark.basinrisk.shipPackage", "true") == "false":
+    if sc.applicationId in _SHIPPED or spark.conf.get("spark.basinrisk.shipPackage", "true") == "false":
         return
     root = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="basinrisk-pyfiles-")
@@ -113,4 +112,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
