@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from basinrisk.llm.ranks import number_in_group
 from basinrisk.llm.tokens import encoder
+from basinrisk.llm.words import small_batches
 from basinrisk.session import cut_lineage, ship_package
 
 
@@ -36,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     ship_package(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, bounds = encoder(tokenizer).encode(batch.column(1), end_id)
             sizes = np.diff(bounds)
             pieces = -(-sizes // capacity)

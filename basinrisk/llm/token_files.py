@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basinrisk.llm.tokens import encoder
+from basinrisk.llm.words import small_batches
 from basinrisk.session import checkpoint_dir, ship_package
 
 BLOCK = 4096
@@ -94,7 +95,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_arrays(columns, names)
 
         held = 0
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, bounds = code.encode(batch.column(1), end_id)
             first = 0
             while first < len(batch):

@@ -1,24 +1,30 @@
 """Token ids of whole texts by a tokenizer of the ``tokenizers`` library.
 
 A byte-pair tokenizer first cuts a text into pieces that it then encodes one by
-one. A cut always falls before a run of white space, so a text's ids are those of
-its white-space-led words in a row. Each worker remembers the ids of words it has
+one. A cut always falls before a run of white space and, with the usual patterns,
+between a letter and the punctuation after it. So a text's ids are those of its
+parts between such cuts, in a row. Each worker remembers the ids of parts it has
 met, up to ``REMEMBERED`` of them, and encodes only new ones.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from basinrisk.llm.words import as_texts
 
 REMEMBERED = 1_000_000
-_WHITE = np.zeros(256, bool)
+_WHITE, _LETTER, _MARK = np.zeros((3, 256), bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER[list(string.ascii_letters.encode())] = True
+_MARK[list(string.punctuation.encode())] = True
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -26,8 +32,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def white_led_words(column) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each run of ASCII white space; the parts, and each text's first part.
+def text_parts(column) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into parts that encode on their own; the parts, and each text's first part.
 
     No cut follows other Unicode white space, as a tokenizer reads the whole run
     as one.
@@ -45,8 +51,10 @@ def white_led_words(column) -> tuple[pa.Array, np.ndarray]:
     wide = (second == 0xC2) & ((last == 0x85) | (last == 0xA0)) | (
         (third == 0xE2) & (second >= 0x80) & (second <= 0x81) | (third == 0xE1) & (second == 0x9A)
         | (third == 0xE3) & (second == 0x80))
-    filled = bounds[:-1][np.diff(bounds) > 0]
-    cuts = np.union1d(cuts[~wide], filled)
+    cut = np.append(False, _LETTER[raw[:-1]] & _MARK[raw[1:]])[:len(raw)]
+    cut[cuts[~wide]] = True
+    cut[bounds[:-1][np.diff(bounds) > 0]] = True
+    cuts = np.flatnonzero(cut)
     ends = np.append(cuts, len(raw)).astype(np.int64)
     parts = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(cuts), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(raw.tobytes())])
@@ -62,32 +70,33 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.starts = [0]
         self.ids = np.zeros(1 << 16, np.uint32)
-
-    def _learn(self, words: list[bytes]) -> None:
-        for first in range(0, len(words), 20_000):
-            batch = words[first:first + 20_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in batch], add_special_tokens=False)
-            for word, encoding in zip(batch, found, strict=True):
-                ids = encoding.ids
-                at = self.starts[-1]
-                if at + len(ids) > len(self.ids):
-                    self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-                self.ids[at:at + len(ids)] = ids
-                self.known[word] = len(self.starts) - 1
-                self.starts.append(at + len(ids))
+        self.starts = np.zeros(1, np.int64)
+
+    def _learn(self, parts: list[bytes]) -> None:
+        for first in range(0, len(parts), 20_000):
+            new = parts[first:first + 20_000]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
+            ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            if ends[-1] > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), ends[-1]), np.uint32)])
+            self.ids[self.starts[-1]:ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.starts = np.concatenate([self.starts, ends])
 
     def encode(self, column, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a batch of texts in a row, and where each text starts (one more entry than texts).
 
         ``end_id`` follows each text if given. A null text is empty.
         """
-        parts, first_part = white_led_words(column)
+        texts = as_texts(column)
+        parts, first_part = text_parts(pc.ascii_lower(texts) if self.folds_case else texts)
         coded = parts.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) + len(words) > REMEMBERED:
@@ -95,7 +104,7 @@ class Encoder:
         self._learn([w for w in words if w not in self.known])
         slot = np.fromiter((self.known[w] for w in words), np.int64, len(words))
         codes = coded.indices.to_numpy()
-        starts = np.asarray(self.starts, np.int64)
+        starts = self.starts
         size = (starts[slot + 1] - starts[slot])[codes]
         before = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(starts[slot][codes] - before[:-1], size) + np.arange(before[-1])]

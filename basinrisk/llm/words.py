@@ -7,6 +7,7 @@ spread by code is much cheaper than work done per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +55,13 @@ def word_batch(column, lower: bool = True) -> WordBatch:
     return WordBatch(encoded.dictionary, encoded.indices.to_numpy(), starts)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, to bound what a task holds."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def sums_by_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive ``starts``; 0 for an empty text."""
     which = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
