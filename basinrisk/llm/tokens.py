@@ -95,8 +95,7 @@ class Encoder:
 
         ``end_id`` follows each text if given. A null text is empty.
         """
-        texts = as_texts(column)
-        parts, first_part = text_parts(pc.ascii_lower(texts) if self.folds_case else texts)
+        parts, first_part = text_parts(pc.ascii_lower(as_texts(column)) if self.folds_case else column)
         coded = parts.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) + len(words) > REMEMBERED:

@@ -34,9 +34,14 @@ class WordBatch:
 
 
 def as_texts(column) -> pa.Array:
-    """A text column as one array of large strings; a null text is empty."""
+    """A text column as one array of large strings; a null text is empty.
+
+    A slice is copied first: string functions misread a cast slice, whose offsets
+    don't begin at 0.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks() if column.num_chunks != 1 else column.chunk(0)
+    column = column.take(pa.array(np.arange(len(column))))
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
