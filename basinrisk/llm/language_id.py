@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinrisk.llm.words import sums_by_text, word_batch
+from basinrisk.llm.words import small_batches, sums_by_text, word_batch
 from basinrisk.session import ship_package
 
 ORDER = 4
@@ -195,7 +195,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             if known is None:
                 n = len(batch)
                 found = [pa.array([UNKNOWN] * n), pa.array(np.zeros(n)), pa.nulls(n, pa.float64()), pa.array([True] * n)]

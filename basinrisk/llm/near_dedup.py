@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinrisk.llm.components import connected_components
-from basinrisk.llm.words import as_texts
+from basinrisk.llm.words import as_texts, small_batches
 from basinrisk.session import cut_lineage, ship_package
 
 BITS = 64
@@ -56,7 +56,7 @@ def simhash(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str
     ship_package(docs.sparkSession)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = as_texts(batch.column(1))
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), np.uint64, len(texts))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["id", "fingerprint"])

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 from basinrisk.llm.words import as_texts
 
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 _WHITE, _LETTER, _MARK = np.zeros((3, 256), bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 _LETTER[list(string.ascii_letters.encode())] = True
