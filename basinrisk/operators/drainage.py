@@ -146,6 +146,14 @@ def fill_depressions(dem: DataFrame, grid: Grid, tile: int = 256, value: str = "
                         (F.col("wf") - F.col("z")).alias("depth"))
 
 
+def with_sides(cells: DataFrame, grid: Grid, value: str) -> DataFrame:
+    """Add absent cells beside present ones as NULL, since diagonals are read through them."""
+    sides = cells.select("row", F.explode(F.array(F.col("col") - 1, F.col("col") + 1)).alias("col"),
+                         F.lit(None).cast(cells.schema[value].dataType).alias(value))
+    return (cells.union(sides.where(F.col("col").between(0, grid.n_cols - 1)))
+            .groupBy("row", "col").agg(F.max(value).alias(value)))
+
+
 def flow_direction(surface: DataFrame, grid: Grid, value: str = "filled_elevation") -> DataFrame:
     """D8 direction of every non-NULL cell: the neighbour with the steepest drop.
 
@@ -154,7 +162,7 @@ def flow_direction(surface: DataFrame, grid: Grid, value: str = "filled_elevatio
     """
     dx, dy = grid.cell_size_m()
     diag = math.hypot(dx, dy)
-    nb = neighbourhood(surface.select("row", "col", value), grid, value=value, reflect=False)
+    nb = neighbourhood(with_sides(surface.select("row", "col", value), grid, value), grid, value=value, reflect=False)
     cands = []
     for order, (name, dr, dc, code) in enumerate(D8):
         dist = diag if dr and dc else (dx if dc else dy)

@@ -3,7 +3,10 @@
 A window without ``partitionBy`` moves every row into one task. These helpers
 instead range-partition the rows on the sort key, sum each partition, add the
 running offset of the partitions before it (a table with one row per
-partition), and finish with a window inside each partition.
+partition), and finish with a window inside each partition. The partitioned rows
+are written to the shared checkpoint folder before they are read twice: range
+partitioning samples its bounds anew each time it runs, and offsets taken from one
+run don't fit the partitions of another.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinrisk.session import cut_lineage
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -24,7 +29,7 @@ def running_sums(df: DataFrame, order: list[Column], sums: dict[str, str],
     order (break ties with a unique column) for the sums to be well defined.
     """
     n = n_partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     part_tot = ranged.groupBy("_pid").agg(*[F.sum(src).alias(f"_t_{out}") for out, src in sums.items()])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a tiny single-task window.

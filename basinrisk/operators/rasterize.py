@@ -20,7 +20,7 @@ its centre inside, so the union of the two sets is exact. Work is spread over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinrisk.grid import Grid
@@ -35,14 +35,25 @@ def polygon_edges(basins: DataFrame, grid: Grid, id_col: str = "huc12") -> DataF
         id_col, "part",
         F.explode(F.expr("transform(sequence(0, size(ring) - 2), i -> struct(ring[i] AS a, ring[i + 1] AS b))"))
         .alias("e"))
-    x0, y0, rx, ry = (F.lit(grid.x0), F.lit(grid.y0), F.lit(grid.res_x), F.lit(grid.res_y))
     return edges.select(
         id_col, "part",
-        ((F.col("e.a.x") - x0) / rx).alias("u1"), ((y0 - F.col("e.a.y")) / ry).alias("v1"),
-        ((F.col("e.b.x") - x0) / rx).alias("u2"), ((y0 - F.col("e.b.y")) / ry).alias("v2"),
+        _cell_units(F.col("e.a.x"), grid.x0, grid.res_x).alias("u1"),
+        _cell_units(F.col("e.a.y"), grid.y0, -grid.res_y).alias("v1"),
+        _cell_units(F.col("e.b.x"), grid.x0, grid.res_x).alias("u2"),
+        _cell_units(F.col("e.b.y"), grid.y0, -grid.res_y).alias("v2"),
     )
 
 
+def _cell_units(position: Column, origin: float, step: float) -> Column:
+    """Cells from ``origin`` to ``position``: exactly whole where the position is that of a cell side.
+
+    The division alone may miss a side by a rounding error and so touch a cell beyond it.
+    """
+    units = (position - F.lit(origin)) / F.lit(step)
+    side = F.rint(units)
+    return F.when(position == F.lit(origin) + side * F.lit(step), side).otherwise(units)
+
+
 def _clamped_sequence(lo, hi, n):
     lo_c = F.greatest(lo, F.lit(0))
     hi_c = F.least(hi, F.lit(n - 1))

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from basinrisk.plans.workspace import FEATURE_COLUMNS, Workspace
 from basinrisk.session import cut_lineage, output_dir
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, empty if ``path`` doesn't exist; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table keyed by (fire_id, huc12) and return it read back."""
     path = f"{out_dir.rstrip('/')}/features" if out_dir else output_dir(spark, "features", data_dir)
@@ -33,10 +44,8 @@ def backfill_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     base = out_dir.rstrip("/") if out_dir else output_dir(spark, "features_by_fire", data_dir)
     table, done_path = f"{base}/table", f"{base}/_done"
     ws = Workspace(spark, data_dir)
-    try:
-        done = {r[0] for r in spark.read.schema("fire_id BIGINT").parquet(done_path).collect()}
-    except Exception:
-        done = set()
+    committed = read_if_there(spark, done_path, "fire_id BIGINT")
+    done = {r[0] for r in committed.collect()}
     if fire_ids is None:
         fire_ids = [r[0] for r in ws.burn.select("fire_id").distinct().orderBy("fire_id").collect()]
     pending = [f for f in fire_ids if f not in done]
@@ -53,8 +62,5 @@ def backfill_features(spark: SparkSession, data_dir: str, out_dir: str | None =
             spark.createDataFrame([(fire,)], "fire_id BIGINT").write.mode("append").parquet(done_path)
     cols = ", ".join(f"{c} DOUBLE" if c != "precip_exceedance_flag" else f"{c} INT"
                      for c in FEATURE_COLUMNS)
-    try:
-        out = spark.read.schema(f"huc12 STRING, {cols}, fire_id BIGINT").parquet(table)
-    except Exception:
-        out = spark.createDataFrame([], f"huc12 STRING, {cols}, fire_id BIGINT")
+    out = read_if_there(spark, table, f"huc12 STRING, {cols}, fire_id BIGINT")
     return out.select("fire_id", "huc12", *FEATURE_COLUMNS)

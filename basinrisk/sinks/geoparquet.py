@@ -12,6 +12,7 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +35,30 @@ def _part_writer(path: str, column: str, crs: str, row_group_size: int):
 
     def write(batches):
         filesystem, root = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
-        writer, target, n = None, None, 0
+        # A repeated task replaces the part of its first run, and readers skip names with an underscore.
+        target = f"{root.rstrip('/')}/part-{TaskContext.get().partitionId():05d}.parquet"
+        unfinished = f"{root.rstrip('/')}/_{uuid.uuid4().hex}"
+        writer, held, n = None, [], 0
+
+        def put(last: bool = False) -> None:
+            while held and (last or sum(b.num_rows for b in held) >= row_group_size):
+                table = pa.Table.from_batches(held)
+                writer.write_table(table.slice(0, row_group_size).cast(writer.schema), row_group_size=row_group_size)
+                held[:] = table.slice(row_group_size).to_batches()
+
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            table = pa.Table.from_batches([batch])
             if writer is None:
-                schema = table.schema.with_metadata({b"geo": geo_metadata(column, crs)})
-                target = f"{root.rstrip('/')}/part-{uuid.uuid4().hex}.parquet"
-                writer = pq.ParquetWriter(target, schema, filesystem=filesystem)
-            writer.write_table(table.cast(writer.schema), row_group_size=row_group_size)
+                schema = batch.schema.with_metadata({b"geo": geo_metadata(column, crs)})
+                writer = pq.ParquetWriter(unfinished, schema, filesystem=filesystem)
+            held.append(batch)
             n += batch.num_rows
+            put()
         if writer is not None:
+            put(last=True)
             writer.close()
+            filesystem.move(unfinished, target)
             yield pa.RecordBatch.from_pydict({"file": [target], "rows": [n]})
     return write
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,13 @@ def curate_rain(feed: DataFrame, grid: Grid, variable: str = "tp") -> DataFrame:
 
 
 def slice_time(df: DataFrame, start=None, end=None, col: str = "time") -> DataFrame:
-    """Keep ``start ≤ time ≤ end``; either end may be None."""
+    """Keep ``start ≤ time ≤ end``; either end may be None. An end without a time keeps its whole day."""
     if start is not None:
         df = df.where(F.col(col) >= F.lit(start))
     if end is not None:
-        df = df.where(F.col(col) <= F.lit(end))
+        whole_day = len(end) <= 10 if isinstance(end, str) else isinstance(end, date) and not isinstance(end, datetime)
+        last = F.col(col) < F.date_add(F.lit(end).cast("date"), 1) if whole_day else F.col(col) <= F.lit(end)
+        df = df.where(last)
     return df
 
 
