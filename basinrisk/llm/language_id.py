@@ -178,6 +178,10 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_co
     return model
 
 
+#: Columns that ``identify`` adds.
+ADDED = ("lang_pred", "score", "bits_per_char", "rejected")
+
+
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1), ``bits_per_char`` and ``rejected``.
 
@@ -188,7 +192,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     every text without a model. Earlier columns with these names are replaced.
     """
     ship_package(docs.sparkSession)
-    added = ["lang_pred", "score", "bits_per_char", "rejected"]
+    added = list(ADDED)
     kept = [c for c in docs.columns if c not in added]
     column = kept.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -213,3 +217,10 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     for name, kind in zip(added, ("string", "double", "double", "boolean"), strict=True):
         schema = schema.add(name, kind)
     return docs.select(*kept).mapInArrow(predict, schema)
+
+
+def drop_unknown(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """``docs`` without the texts that ``identify`` rejects, with their own columns unchanged."""
+    own = {c: f"_own_{c}" for c in docs.columns if c in ADDED}
+    found = identify(docs.withColumnsRenamed(own), model, own.get(text_col, text_col))
+    return found.where(~F.col("rejected")).select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])

@@ -74,7 +74,10 @@ def copies_to_take(docs: DataFrame, size: Column, weight: Column, limit: float =
 
 def mix(docs: DataFrame, size: Column, weight: Column, limit: float = 3.0, seed: int = 17,
         id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """The mixed corpus: each document as many times as the mix takes it."""
-    taken = copies_to_take(docs, size, weight, limit, seed, id_col, source_col)
+    """The mixed corpus: each document as many times as the mix takes it, with its own columns unchanged."""
+    own = {c: f"_own_{c}" for c in docs.columns if c in ("size", "source_size", "target", "copies")}
+    kept = docs.withColumns({safe: F.col(c) for c, safe in own.items()})
+    taken = copies_to_take(kept, size, weight, limit, seed, id_col, source_col)
     return (taken.where(F.col("copies") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns]))

@@ -52,17 +52,22 @@ def fingerprint(text: str, shingle: int) -> int:
 
 
 def simhash(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``fingerprint`` (64 bits as a signed long) of each whole text; null is empty."""
+    """``id_col``, ``fingerprint`` (64 bits as a signed long) and ``text_mark`` of each whole text; null is empty.
+
+    ``text_mark`` is a short hash that tells apart the texts of rows with one id.
+    """
     ship_package(docs.sparkSession)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = as_texts(batch.column(1))
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), batch.column(2)],
+                                             ["id", "fingerprint", "text_mark"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col), F.col(text_col)).mapInArrow(sketch, f"id {kind}, fingerprint bigint")
+    return (docs.select(F.col(id_col), F.col(text_col), F.xxhash64(text_col).alias("text_mark"))
+            .mapInArrow(sketch, f"id {kind}, fingerprint bigint, text_mark bigint")
             .withColumnRenamed("id", id_col))
 
 
@@ -184,7 +189,7 @@ def near_groups(prints: DataFrame, radius: int, id_col: str = "doc_id") -> DataF
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """``id_col``, ``fingerprint`` and ``component_id`` of every document.
+    """``id_col``, ``fingerprint``, ``text_mark`` and ``component_id`` of every document.
 
     Fingerprints are written once to the shared checkpoint folder.
     """
@@ -193,7 +198,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, id
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id."""
+    """``docs`` with one document of each group: the one with the smallest id.
+
+    Rows that share an id but not a text are told apart: one goes only if its own
+    group keeps another id. Rows without an id all stay.
+    """
     groups = near_duplicate_groups(docs, shingle, radius, id_col, text_col)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col, F.col("text_mark").alias("_mark"))
+    return (docs.withColumn("_mark", F.xxhash64(text_col)).join(gone, [id_col, "_mark"], "left_anti")
+            .select(*docs.columns))

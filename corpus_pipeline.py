@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basinrisk.llm import exact_dedup, language_id, mixing, near_dedup, packing
 from basinrisk.llm.queries import PACK_TOKENIZER, RADIUS_BITS, SEQUENCE_TOKENS, SHINGLE_WORDS, held_out
@@ -20,7 +19,7 @@ from basinrisk.session import checkpoint_dir
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language."""
     model = language_id.train(docs.where(~held_out(5)))
-    return language_id.identify(docs, model).where(~F.col("rejected")).select(*docs.columns)
+    return language_id.drop_unknown(docs, model)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
