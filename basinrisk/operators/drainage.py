@@ -98,29 +98,18 @@ def _flood_tile(n_rows: int, n_cols: int, tile: int):
 
 
 def _halo(state: DataFrame, tile: int) -> DataFrame:
-    """Each cell for its own tile, plus copies for neighbouring tiles it borders."""
-    tr = F.floor(F.col("row") / tile).cast("int")
-    tc = F.floor(F.col("col") / tile).cast("int")
-    copies = []
-    for dr in (-1, 0, 1):
-        for dc in (-1, 0, 1):
-            copies.append(F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")))
-    ex = state.select("row", "col", "z", "wf", tr.alias("tr"), tc.alias("tc"),
-                      F.explode(F.array(*copies)).alias("o"))
-    target_r = F.floor((F.col("row") + F.col("o.dr")) / tile).cast("int")
-    target_c = F.floor((F.col("col") + F.col("o.dc")) / tile).cast("int")
-    ex = ex.select("row", "col", "z", "wf", target_r.alias("ttr"), target_c.alias("ttc"),
-                   ((F.col("o.dr") == 0) & (F.col("o.dc") == 0)).alias("own"))
-    own = ex.where("own").select("row", "col", "z", "wf", "ttr", "ttc", "own")
-    halo = ex.where(~F.col("own")).join(own.select("row", "col", F.col("ttr").alias("otr"),
-                                                   F.col("ttc").alias("otc")), ["row", "col"]) \
-        .where((F.col("ttr") != F.col("otr")) | (F.col("ttc") != F.col("otc"))) \
-        .select("row", "col", "z", "wf", "ttr", "ttc", F.lit(False).alias("own")).distinct()
-    return own.unionByName(halo)
-
-
-def fill_depressions(dem: DataFrame, grid: Grid, tile: int = 256, value: str = "elevation",
-                     max_rounds: int | None = None) -> DataFrame:
+    """Each cell for its own tile, plus a copy for every other tile that it borders."""
+    def tile_at(dr: int, dc: int):
+        return F.struct(F.floor((F.col("row") + dr) / tile).cast("int").alias("ttr"),
+                        F.floor((F.col("col") + dc) / tile).cast("int").alias("ttc"))
+
+    near = F.array_distinct(F.array(*[tile_at(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]))
+    return (state.select("row", "col", "z", "wf", tile_at(0, 0).alias("_own"), F.explode(near).alias("_to"))
+            .where((F.col("_to.ttr") >= 0) & (F.col("_to.ttc") >= 0))
+            .select("row", "col", "z", "wf", "_to.ttr", "_to.ttc", (F.col("_to") == F.col("_own")).alias("own")))
+
+
+def fill_depressions(dem: DataFrame, grid: Grid, tile: int = 256, value: str = "elevation") -> DataFrame:
     """Spill level of every cell: ``filled_elevation`` and ``depth``.
 
     ``filled_elevation`` is the smallest, over all 8-connected paths of
@@ -131,15 +120,13 @@ def fill_depressions(dem: DataFrame, grid: Grid, tile: int = 256, value: str = "
     state = dem.select("row", "col", F.col(value).cast("double").alias("z"),
                        F.lit(None).cast("double").alias("wf"))
     solve = _flood_tile(grid.n_rows, grid.n_cols, tile)
-    rounds = 0
     while True:
-        rounds += 1
         parts = _halo(state, tile)
         new = parts.groupBy("ttr", "ttc").applyInPandas(solve, _STATE_SCHEMA)
         new = cut_lineage(new)
         n_changed = new.where("changed").count()
         state = new.select("row", "col", "z", "wf")
-        if n_changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if n_changed == 0:
             break
     return state.select("row", "col", F.col("z").alias(value),
                         F.when(F.col("z").isNotNull(), F.col("wf")).alias("filled_elevation"),
@@ -178,19 +165,25 @@ def flow_direction(surface: DataFrame, grid: Grid, value: str = "filled_elevatio
 
 
 def flow_accumulation(directions: DataFrame) -> DataFrame:
-    """Cells draining through each cell, itself included (pointer doubling)."""
+    """Cells draining through each cell, itself included (pointer doubling).
+
+    A cell whose pointer has reached an outlet has none left and joins no more.
+    """
     state = directions.select("row", "col", F.lit(1).cast("long").alias("acc"),
                               F.col("to_row").alias("jr"), F.col("to_col").alias("jc"))
     state = cut_lineage(state)
     while state.where(F.col("jr").isNotNull()).limit(1).count() > 0:
         target = state.select(F.col("row").alias("jr"), F.col("col").alias("jc"),
                               F.col("jr").alias("njr"), F.col("jc").alias("njc"))
-        sends = state.where(F.col("jr").isNotNull()).groupBy("jr", "jc").agg(F.sum("acc").alias("add"))
-        nxt = state.join(target, ["jr", "jc"], "left") \
+        active = state.where(F.col("jr").isNotNull())
+        sends = active.groupBy("jr", "jc").agg(F.sum("acc").alias("add"))
+        moved = active.join(target, ["jr", "jc"], "left").select(
+            "row", "col", "acc", F.col("njr").alias("jr"), F.col("njc").alias("jc"))
+        nxt = moved.union(state.where(F.col("jr").isNull())) \
             .join(sends.select(F.col("jr").alias("row"), F.col("jc").alias("col"), "add"),
                   ["row", "col"], "left") \
             .select("row", "col", (F.col("acc") + F.coalesce(F.col("add"), F.lit(0))).alias("acc"),
-                    F.col("njr").alias("jr"), F.col("njc").alias("jc"))
+                    "jr", "jc")
         state = cut_lineage(nxt)
     return state.select("row", "col", F.col("acc").alias("accumulation"))
 

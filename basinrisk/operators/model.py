@@ -107,13 +107,13 @@ def fit_forest(rows: DataFrame, params: ForestParams | None = None) -> RandomFor
 
 
 def fit_sigmoid(df: DataFrame, score: str = "score", label: str = "debris_flow",
-                max_iter: int = 100, tol: float = 1e-12) -> tuple[float, float]:
+                max_steps: int = 100, tol: float = 1e-12) -> tuple[float, float]:
     """Platt scaling with smoothed targets; returns (a, b) of q = 1 / (1 + exp(a·s + b)).
 
     Targets are (P + 1) / (P + 2) for positives and 1 / (N + 2) for negatives.
     The unregularised cross-entropy is minimised by Newton's method with step
     halving; every iteration is one distributed aggregate of the gradient,
-    Hessian and loss over the rows.
+    Hessian and loss over the rows. Raises if ``max_steps`` don't reach the minimum.
     """
     import math
 
@@ -143,7 +143,7 @@ def fit_sigmoid(df: DataFrame, score: str = "score", label: str = "debris_flow",
     a, b = 0.0, math.log((n_neg + 1.0) / (n_pos + 1.0))
     try:
         cur = stats(a, b)
-        for _ in range(max_iter):
+        for _ in range(max_steps):
             det = cur["haa"] * cur["hbb"] - cur["hab"] ** 2
             if not det or abs(det) < 1e-300:
                 break
@@ -162,6 +162,8 @@ def fit_sigmoid(df: DataFrame, score: str = "score", label: str = "debris_flow",
             a, b, cur = na, nb, nxt
             if done or (abs(step * da) < 1e-12 and abs(step * db) < 1e-12):
                 break
+        else:
+            raise RuntimeError(f"calibration did not converge in {max_steps} steps")
     finally:
         data.unpersist()
     return float(a), float(b)

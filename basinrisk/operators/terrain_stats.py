@@ -1,7 +1,6 @@
 """Per-basin terrain statistics with exact or approximate slope percentiles.
 
-Exact percentiles never gather a very large basin's values in one task: for
-basins above a size limit, pass 1 counts
+Exact percentiles never gather a basin's values in one task: pass 1 counts
 values per (basin, fine value bucket) with a partial aggregate and finds the
 bucket holding each wanted rank; pass 2 revisits only the cells of those
 buckets, counting distinct values there. Memory per task is bounded by the
@@ -13,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinrisk.session import cut_lineage
+
 DEFAULT_PERCENTILES = (50, 75, 90)
 
 
@@ -72,26 +73,22 @@ def exact_percentiles(values: DataFrame, key: str, value: str, percentiles=DEFAU
         .select(key, *[F.col(str(int(p))).alias(f"p{int(p)}") for p in percentiles])
 
 
-# Basins up to this many valid slopes take Spark's exact ``percentile``
-# aggregate, whose per-group buffer (one entry per distinct value) then stays
-# bounded; larger basins take the two-pass histogram path.
-EXACT_GROUP_LIMIT = 1_000_000
-
-
 def terrain_basin_stats(terrain: DataFrame, members: DataFrame, percentiles=DEFAULT_PERCENTILES,
-                        exact: bool = True, accuracy: int = 10_000,
-                        group_limit: int = EXACT_GROUP_LIMIT) -> DataFrame:
+                        exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Per-basin slope percentiles, slope / elevation / ruggedness summaries.
 
     ``terrain``: (row, col, elevation, slope, tri) on the DEM grid;
     ``members``: (huc12, r, c) on the same grid. Each statistic skips its own
     NULLs; basins with no valid slope give no row. Exact percentiles are
-    linearly interpolated order statistics; ``exact=False`` uses Spark's
+    linearly interpolated order statistics, for which the joined cells are written
+    once to the shared checkpoint folder; ``exact=False`` uses Spark's
     bounded-memory ``percentile_approx`` sketch (rank error about 1/accuracy
     of n).
     """
     joined = terrain.select(F.col("row").alias("r"), F.col("col").alias("c"), "elevation", "slope",
                             "tri").join(members.select("huc12", "r", "c"), ["r", "c"])
+    if exact:
+        joined = cut_lineage(joined)
     fracs = [p / 100.0 for p in percentiles]
     simple = joined.groupBy("huc12").agg(
         F.avg("slope").alias("slope_mean"), F.avg("elevation").alias("elevation_mean"),
@@ -103,13 +100,7 @@ def terrain_basin_stats(terrain: DataFrame, members: DataFrame, percentiles=DEFA
     if not exact:
         return simple.select("huc12", *[F.col("pq")[i].alias(n) for i, n in enumerate(names)],
                              "slope_mean", "elevation_mean", "elevation_range", "tri_mean", "n_cells")
-    small_ids = simple.where(F.col("n_cells") <= group_limit).select("huc12")
-    large_ids = simple.where(F.col("n_cells") > group_limit).select("huc12")
-    small = joined.join(small_ids, "huc12", "left_semi").groupBy("huc12") \
-        .agg(F.percentile("slope", fracs).alias("pq")) \
-        .select("huc12", *[F.col("pq")[i].alias(f"p{int(p)}") for i, p in enumerate(percentiles)])
-    large = exact_percentiles(joined.join(large_ids, "huc12", "left_semi"), "huc12", "slope", percentiles)
-    pct = small.unionByName(large)
+    pct = exact_percentiles(joined, "huc12", "slope", percentiles)
     return simple.join(pct, "huc12", "left").select(
         "huc12", *[F.col(f"p{int(p)}").alias(n) for p, n in zip(percentiles, names)],
         "slope_mean", "elevation_mean", "elevation_range", "tri_mean", "n_cells")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +21,13 @@ def parent_unit(huc12_col):
     return F.substring(huc12_col, 1, 8)
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Model rows: the eleven features (NULL as 0) and the label per fire and basin.
 
     The rows are written to the shared checkpoint folder: model fitting
     passes over them many times and must not re-run the feature build.
     """
-    ws = Workspace(spark, data_dir)
+    ws = ws or Workspace(spark, data_dir)
     return cut_lineage(training_set(ws.feature_table, ws.labels))
 
 
@@ -51,29 +49,22 @@ def _model_path(spark, data_dir, out_dir):
 
 
 def train_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                params: ForestParams | None = None) -> DataFrame:
+                params: ForestParams | None = None, ws: Workspace | None = None) -> DataFrame:
     """Fit the calibrated model on the model rows, save it, return feature importances."""
-    rows = training_rows(spark, data_dir)
+    rows = training_rows(spark, data_dir, ws)
     model = DebrisFlowModel(params).fit(rows)
     model.save(_model_path(spark, data_dir, out_dir))
     return model.importance_table(spark)
 
 
-def trained_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  params: ForestParams | None = None) -> DebrisFlowModel:
-    """Train and save a model, then load it back from storage."""
-    train_model(spark, data_dir, out_dir, params)
-    return DebrisFlowModel.load(spark, _model_path(spark, data_dir, out_dir))
-
-
 def probabilities(spark: SparkSession, data_dir: str, model: DebrisFlowModel | None = None) -> DataFrame:
     """Calibrated probability and prediction of every feature row.
 
     Without a model, one is fitted on the labelled model rows first.
     """
-    model = model or DebrisFlowModel().fit(training_rows(spark, data_dir), importances=False)
-    feats = Workspace(spark, data_dir).feature_table
-    return model.predict_proba(feats).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
+    ws = Workspace(spark, data_dir)
+    model = model or DebrisFlowModel().fit(training_rows(spark, data_dir, ws), importances=False)
+    return model.predict_proba(ws.feature_table).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
 
 
 def cross_validate(spark: SparkSession, data_dir: str, params: ForestParams | None = None) -> DataFrame:
@@ -120,31 +111,32 @@ def validate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return spark.read.json(f"{base}/metrics", schema=doc.schema)
 
 
-def score_table(spark: SparkSession, data_dir: str, model: DebrisFlowModel,
-                weights: dict | None = None) -> DataFrame:
-    """Feature rows with model probability, prediction, hazard score and tier."""
-    feats = Workspace(spark, data_dir).feature_table
-    prob = model.predict_proba(feats).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
-    hz = hazard_index(feats, prob.select("fire_id", "huc12", "debris_flow_prob"), weights)
-    return hz.join(prob.select("fire_id", "huc12", "debris_flow_pred"), ["fire_id", "huc12"])
+def score_features(feats: DataFrame, model: DebrisFlowModel, weights: dict | None = None) -> DataFrame:
+    """Feature rows with model probability, hazard score, tier and prediction.
+
+    Probabilities are written once to the shared checkpoint folder, so every
+    forest sees a row once however often the scaling reads it.
+    """
+    scored = cut_lineage(model.predict_proba(feats).select(*feats.columns, "debris_flow_prob", "debris_flow_pred"))
+    hazard = hazard_index(scored, weights=weights)
+    return hazard.select(*[c for c in hazard.columns if c != "debris_flow_pred"], "debris_flow_pred")
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  model_path: str | None = None) -> DataFrame:
-    """Score every feature row with a saved model and write the table per fire."""
+                  model_path: str | None = None, params: ForestParams | None = None) -> DataFrame:
+    """Score every feature row with a saved model and write the table per fire.
+
+    Without ``model_path``, a model is trained with ``params`` and saved first.
+    """
+    ws = Workspace(spark, data_dir)
     if model_path is None:
-        train_model(spark, data_dir, out_dir)
+        train_model(spark, data_dir, out_dir, params, ws)
         model_path = _model_path(spark, data_dir, out_dir)
     model = DebrisFlowModel.load(spark, model_path)
-    scored = score_table(spark, data_dir, model).select(
+    scored = score_features(ws.feature_table, model).select(
         "fire_id", "huc12", "debris_flow_prob", "debris_flow_pred", "hazard_score", "risk_tier")
     path = f"{out_dir.rstrip('/')}/scores" if out_dir else output_dir(spark, "scores", data_dir)
     scored.write.mode("overwrite").partitionBy("fire_id").parquet(path)
     return spark.read.schema("huc12 STRING, debris_flow_prob DOUBLE, debris_flow_pred INT, "
                              "hazard_score DOUBLE, risk_tier STRING, fire_id BIGINT").parquet(path) \
         .select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred", "hazard_score", "risk_tier")
-
-
-def metrics_json(df: DataFrame) -> str:
-    """The one-row metrics document as JSON text (for logs and reports)."""
-    return json.dumps(df.first().asDict(recursive=True))

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,7 +94,6 @@ def test_exact_percentiles_interpolate(spark):
 
 
 def test_exact_percentiles_match_numpy(spark):
-    import numpy as np
     rng = np.random.default_rng(3)
     vals = np.round(rng.random(500) * 90, 2)  # many ties
     df = spark.createDataFrame([("a", float(v)) for v in vals], "k string, v double")
@@ -157,6 +157,14 @@ def _features(spark):
                                        "slope_p90 double, max_accum_24h_mm double")
 
 
+def test_hazard_reads_a_probability_among_the_features(spark):
+    feats = _features(spark)
+    prob = feats.select("fire_id", "huc12", (F.col("slope_p90") / 100).alias("debris_flow_prob"))
+    own = hazard_index(feats.withColumn("debris_flow_prob", F.col("slope_p90") / 100))
+    joined = hazard_index(feats, prob).select(own.columns)
+    assert own.exceptAll(joined).count() == 0 and own.count() == 6
+
+
 def test_hazard_scores_and_weights(spark):
     feats = _features(spark)
     # a probability that falls as severity rises, so the weights matter
@@ -207,7 +215,6 @@ def test_ece_bin_edges(spark):
 
 
 def test_projections_round_trip(spark):
-    import numpy as np
     from basinrisk.functions.projection import projection
     lon = np.array([-121.0, -120.2, -119.5])
     lat = np.array([39.1, 40.0, 41.3])
@@ -225,7 +232,7 @@ def test_projections_round_trip(spark):
     assert abs(x - 500000.0) < 1e-6 and abs(y) < 1e-6
 
 
-def test_percentile_paths_agree(spark):
+def test_slope_percentiles_of_basins_match_numpy(spark):
     from basinrisk.operators.terrain_stats import terrain_basin_stats
     import random
     rnd = random.Random(2)
@@ -234,12 +241,16 @@ def test_percentile_paths_agree(spark):
                                  "row int, col int, elevation double, slope double, tri double")
     members = spark.createDataFrame([("A" if c < 12 else "B", r, c) for r in range(20) for c in range(20)]
                                     + [("B", r, 11) for r in range(20)], "huc12 string, r int, c int")
-    small = {r["huc12"]: r for r in terrain_basin_stats(terr, members).collect()}
-    large = {r["huc12"]: r for r in terrain_basin_stats(terr, members, group_limit=0).collect()}
-    for k in ("A", "B"):
-        for col in ("slope_p50", "slope_p75", "slope_p90"):
-            assert small[k][col] == pytest.approx(large[k][col], abs=1e-9)
-        assert small[k]["n_cells"] == large[k]["n_cells"]
+    slope = {(r["row"], r["col"]): r["slope"] for r in terr.collect()}
+    cells = {}
+    for m in members.collect():
+        cells.setdefault(m["huc12"], []).append(slope[m["r"], m["c"]])
+    found = {r["huc12"]: r for r in terrain_basin_stats(terr, members).collect()}
+    assert found.keys() == cells.keys()
+    for basin, values in cells.items():
+        for p in (50, 75, 90):
+            assert found[basin][f"slope_p{p}"] == pytest.approx(np.percentile(values, p), abs=1e-9)
+        assert found[basin]["n_cells"] == len(values)
 
 
 def test_ruggedness_wider_window_matches_brute_force(spark):
