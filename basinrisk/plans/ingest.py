@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basinrisk.grid import load_grids
-from basinrisk.session import output_dir
+from basinrisk.session import cut_lineage, output_dir
 from basinrisk.sources import read_table
 from basinrisk.sources.basins import clean_basins
 from basinrisk.sources.burn import clean_burn_cells
 from basinrisk.sources.dem import clean_dem
-from basinrisk.sources.labels import clean_labels
+from basinrisk.sources.labels import clean_labels, label_file_lines, latest_file_labels
 from basinrisk.sources.rain import curate_rain
 
 
@@ -89,3 +89,11 @@ def ingest_rain(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     final rows that arrive later replace preliminary ones.
     """
     return _write(rain_table(spark, data_dir), _out(spark, "rain_curated", data_dir, out_dir))
+
+
+def ingest_label_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the labels of delivered CSV files, one per fire and basin; quarantine invalid lines."""
+    lines = cut_lineage(label_file_lines(read_table(spark, data_dir, "label_files")))
+    lines.where("NOT valid").drop("valid").write.mode("overwrite").parquet(
+        _out(spark, "label_files_quarantine", data_dir, out_dir))
+    return _write(latest_file_labels(lines), _out(spark, "label_files_clean", data_dir, out_dir))

@@ -294,3 +294,19 @@ SELECT p.fire_id, p.huc12, st.mean_6 AS mean_accum_6h_mm, st.max_6 AS max_accum_
        st.mean_72 AS mean_accum_72h_mm, st.max_72 AS max_accum_72h_mm,
        CASE WHEN st.max_24 >= 25 THEN 1 ELSE 0 END AS precip_exceedance_flag
 FROM pairs p LEFT JOIN st ON st.fire_id = p.fire_id AND st.huc12 = p.huc12"""
+
+HAZARD_CHANGE_SQL = """
+WITH done AS (SELECT DISTINCT fire_id, run_id, finished_at FROM scoring_runs
+              WHERE status = 'complete' AND finished_at IS NOT NULL),
+pairs AS (SELECT * FROM (SELECT fire_id, run_id, lag(run_id) OVER (PARTITION BY fire_id ORDER BY finished_at, run_id)
+                         AS prev_run_id FROM done) WHERE prev_run_id IS NOT NULL),
+res AS (SELECT * FROM (SELECT DISTINCT run_id, huc12, hazard_score, risk_tier, scored_at FROM basin_scores)
+        QUALIFY row_number() OVER (PARTITION BY run_id, huc12 ORDER BY scored_at DESC) = 1),
+place AS (SELECT * FROM (VALUES ('Low', 0), ('Moderate', 1), ('High', 2), ('Critical', 3)) t(tier, n)),
+keys AS (SELECT p.*, r.huc12 FROM pairs p JOIN res r ON r.run_id IN (p.run_id, p.prev_run_id) GROUP BY ALL)
+SELECT k.fire_id, k.run_id, k.prev_run_id, k.huc12, a.hazard_score, b.hazard_score AS prev_hazard_score,
+       a.hazard_score - b.hazard_score AS score_change, a.risk_tier, b.risk_tier AS prev_risk_tier,
+       CAST(pa.n - pb.n AS INTEGER) AS tier_change
+FROM keys k LEFT JOIN res a ON a.run_id = k.run_id AND a.huc12 IS NOT DISTINCT FROM k.huc12
+LEFT JOIN res b ON b.run_id = k.prev_run_id AND b.huc12 IS NOT DISTINCT FROM k.huc12
+LEFT JOIN place pa ON pa.tier = a.risk_tier LEFT JOIN place pb ON pb.tier = b.risk_tier"""

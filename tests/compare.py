@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("raster_grids", "fire_events", "burn_cells", "band_cells", "dem_cells", "rain_hourly",
+TABLES = ("raster_grids", "fire_events", "burn_cells", "band_cells", "dem_cells", "rain_hourly", "scoring_runs", "basin_scores",
           "basins", "flow_labels", "field_reports")
 
 

@@ -83,3 +83,21 @@ def test_final_rain_replaces_preliminary(spark):
     out = {(r["r"], r["c"]): r for r in curate_rain(df, g).collect()}
     assert out[(0, 0)]["precip_mm_h"] == 1.0 and out[(0, 0)]["expver"] == 1
     assert out[(1, 1)]["precip_mm_h"] is None
+
+
+def test_labels_of_delivered_files(spark, tmp_path):
+    from datetime import datetime
+
+    from basinrisk.plans.ingest import ingest_label_files
+    # Made-up deliveries: quotes, padding, either column order, empty and invalid lines.
+    early, late = datetime(2026, 1, 1), datetime(2026, 2, 1)
+    files = [(1, 7, early, 'huc_id,debris_flow\r\n"0180",0\r\n 0181 ,1\r\n\r\n0182,NA\r\n"a,""b""",1\r\n'),
+             (2, 7, late, "debris_flow,crew,huc_id\n1,x,0180\n0,x,0180\n2,x,0181\n1,x,\n1\n"),
+             (3, 7, late, "id,debris_flow\n0183,1\n"), (4, 7, late, None), (5, 7, late, "")]
+    spark.createDataFrame(files, "file_id long, fire_id long, received_at timestamp, content string") \
+        .write.parquet(str(tmp_path / "label_files.parquet"))
+    found = ingest_label_files(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(map(tuple, found.collect())) == [
+        (7, "0180", 1, late, 3), (7, "0181", 1, early, 1), (7, 'a,"b"', 1, early, 1)]
+    bad = [r.file_id for r in spark.read.parquet(str(tmp_path / "out" / "label_files_quarantine")).collect()]
+    assert sorted(bad) == [1, 2, 2, 2, 3]

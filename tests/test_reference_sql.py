@@ -2,7 +2,7 @@
 
 import pytest
 
-from basinrisk.plans import burn, ingest, rain, reference_sql as R, regrid, terrain
+from basinrisk.plans import burn, ingest, rain, reference_sql as R, regrid, scoring, terrain
 from compare import compare, duck
 
 CASES = {
@@ -24,6 +24,7 @@ CASES = {
     "peak_by_value": (rain.peak_by_value, R.PEAK_BY_VALUE_SQL),
     "peak_by_time": (rain.peak_by_time, R.PEAK_BY_TIME_SQL),
     "fire_rain": (rain.fire_rain, R.FIRE_RAIN_SQL),
+    "hazard_change": (scoring.basin_hazard_change, R.HAZARD_CHANGE_SQL),
     "dem_90m": (regrid.dem_90m, R.DEM_90M_SQL),
 }
 
