@@ -153,6 +153,31 @@ def ruggedness(dem: DataFrame, grid: Grid, window: int = 3) -> DataFrame:
     return nb.select("row", "col", tri_expr().alias("tri"))
 
 
+def slope_over(dem: DataFrame, grid: Grid, window: int) -> DataFrame:
+    """Slope between the outer cells of an odd window, cut off at the grid's border.
+
+    Only the four cells at the ends of the centre row and column count; one that is
+    NULL or missing gives NULL.
+    """
+    if window % 2 == 0 or window < 3:
+        raise ValueError("window must be odd and at least 3")
+    k = window // 2
+
+    def gradient(along: str, across: str, last: int, metres: float) -> Column:
+        line, at, z = Window.partitionBy(across).orderBy(along), F.col(along), F.col("elevation")
+        before = F.when(at >= k, F.max(z).over(line.rangeBetween(-k, -k))) \
+            .otherwise(F.max(F.when(at == 0, z)).over(line.rangeBetween(-k, 0)))
+        after = F.when(at <= last - k, F.max(z).over(line.rangeBetween(k, k))) \
+            .otherwise(F.max(F.when(at == last, z)).over(line.rangeBetween(0, k)))
+        steps = F.least(at + k, F.lit(last)) - F.greatest(at - k, F.lit(0))
+        return (after - before) / (steps * F.lit(metres))
+
+    dx, dy = grid.cell_size_m()
+    return dem.select("row", "col", "elevation", gradient("col", "row", grid.n_cols - 1, dx).alias("gx")) \
+        .withColumn("gy", gradient("row", "col", grid.n_rows - 1, dy)) \
+        .select("row", "col", "elevation", slope_expr().alias("slope"))
+
+
 def fill_pits(dem: DataFrame, grid: Grid, value: str = "elevation") -> DataFrame:
     """Raise single-cell pits to their lowest neighbour, in one pass.
 

@@ -27,39 +27,31 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def backfill_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      fire_ids: list[int] | None = None) -> DataFrame:
-    """Build the feature table fire by fire, committing each fire as one unit.
-
-    Each fire's rows are written with a dynamic partition overwrite of its
-    ``fire_id`` partition, so a fire that was partly written before a stop
-    is replaced, never appended to. After the write commits, a marker row
-    records the fire as done; a restart skips marked fires and a re-run
-    after completion changes nothing. A fire with no pairs writes only its
-    marker. Every fire's features are computed with the full inputs (the
-    terrain statistics are basin-level and shared), so values equal those
-    of a single full build.
+                      fire_ids: list[int] | None = None, fires_per_commit: int = 16) -> DataFrame:
+    """Build the feature table fire by fire, so that a stopped run goes on where it stopped.
+
+    Fires are computed and written in groups of ``fires_per_commit``. A dynamic
+    partition overwrite replaces each fire's partition, so one that was partly
+    written before a stop is never appended to. After the write, marker rows record
+    the group as done; a restart skips marked fires, and running again after
+    completion changes nothing. A fire with no pairs leaves only its marker.
+    Terrain statistics, basin membership and curated rain are written once for all groups.
     """
-    from pyspark.sql import functions as F
-
     base = out_dir.rstrip("/") if out_dir else output_dir(spark, "features_by_fire", data_dir)
     table, done_path = f"{base}/table", f"{base}/_done"
     ws = Workspace(spark, data_dir)
-    committed = read_if_there(spark, done_path, "fire_id BIGINT")
-    done = {r[0] for r in committed.collect()}
+    done = {r[0] for r in read_if_there(spark, done_path, "fire_id BIGINT").collect()}
     if fire_ids is None:
-        fire_ids = [r[0] for r in ws.burn.select("fire_id").distinct().orderBy("fire_id").collect()]
+        fire_ids = [r[0] for r in ws.raw("burn_cells").select("fire_id").distinct().orderBy("fire_id").collect()]
     pending = [f for f in fire_ids if f not in done]
     if pending:
-        # Features of the pending fires only, computed once and kept in the
-        # shared checkpoint folder; committed fires are not recomputed.
-        ws.__dict__["burn"] = ws.burn.where(F.col("fire_id").isin(pending))
-        features = cut_lineage(ws.features)
-        present = {r[0] for r in features.select("fire_id").distinct().collect()}
-        for fire in pending:
-            if fire in present:
-                features.where(F.col("fire_id") == F.lit(fire)).write.mode("overwrite") \
-                    .option("partitionOverwriteMode", "dynamic").partitionBy("fire_id").parquet(table)
-            spark.createDataFrame([(fire,)], "fire_id BIGINT").write.mode("append").parquet(done_path)
+        ws.terrain_stats, ws.rain = cut_lineage(ws.terrain_stats), cut_lineage(ws.rain)
+        ws.members("burn"), ws.members("rain")
+    for start in range(0, len(pending), fires_per_commit):
+        group = pending[start:start + fires_per_commit]
+        ws.for_fires(group).features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("fire_id").parquet(table)
+        spark.createDataFrame([(fire,) for fire in group], "fire_id BIGINT").write.mode("append").parquet(done_path)
     cols = ", ".join(f"{c} DOUBLE" if c != "precip_exceedance_flag" else f"{c} INT"
                      for c in FEATURE_COLUMNS)
     out = read_if_there(spark, table, f"huc12 STRING, {cols}, fire_id BIGINT")

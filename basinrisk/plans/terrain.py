@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basinrisk.operators import terrain as T
 from basinrisk.operators.terrain_stats import terrain_basin_stats
 from basinrisk.plans.workspace import Workspace
+from basinrisk.session import cut_lineage
 
 
 def slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +43,12 @@ def basin_terrain_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-basin terrain statistics with sketch-based slope percentiles."""
     ws = Workspace(spark, data_dir)
     return terrain_basin_stats(ws.terrain, ws.members("dem"), exact=False)
+
+
+def basin_terrain_over(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:
+    """Per-basin slope and ruggedness, both over a wider window, for coarse or noisy DEMs."""
+    ws = Workspace(spark, data_dir)
+    grid = ws.grids["dem"]
+    dem = cut_lineage(ws.dem)
+    cells = T.slope_over(dem, grid, window).join(T.ruggedness(dem, grid, window), ["row", "col"])
+    return terrain_basin_stats(cells, ws.members("dem")).drop("elevation_mean", "elevation_range")

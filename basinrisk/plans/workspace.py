@@ -9,6 +9,7 @@ a lost executor's work be re-read instead of recomputed.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -43,6 +44,14 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
 
+    def for_fires(self, fire_ids: list[int]) -> Workspace:
+        """The same tables with the burn cells of some fires only; what doesn't depend on fires is shared."""
+        part = copy(self)
+        for name in ("burn_pairs", "burn_stats", "precip_stats", "features", "feature_table"):
+            part.__dict__.pop(name, None)
+        part.burn = self.burn.where(F.col("fire_id").isin(fire_ids))
+        return part
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
