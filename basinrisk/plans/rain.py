@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basinrisk.operators import rain as R
+from basinrisk.operators.rain_threshold import best_thresholds, report_totals
 from basinrisk.plans.workspace import Workspace
+from basinrisk.session import cut_lineage
 
 
 def trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,10 @@ def fire_rain_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     cut = R.event_window(ws.rain, ws.fires, ws.burn, ws.grids["burn"], ws.grids["rain"])
     return R.event_peaks(cut)
+
+
+def threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trailing window, the rain total that best separates reported debris flows from reports of none."""
+    ws = Workspace(spark, data_dir)
+    totals = cut_lineage(report_totals(ws.raw("field_reports"), ws.members("rain"), ws.rain))
+    return best_thresholds(totals)
