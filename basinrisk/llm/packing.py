@@ -10,7 +10,6 @@ result is the packing that one machine with all pieces in memory would find.
 from __future__ import annotations
 
 import bisect
-import zlib
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -24,15 +23,18 @@ from basinrisk.llm.tokens import encoder
 from basinrisk.llm.words import small_batches
 from basinrisk.session import cut_lineage, ship_package
 
+#: Token ids that a task hands over at once.
+BATCH_IDS = 1 << 22
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, keep_ids: bool = False,
+
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize documents and cut those longer than ``capacity``.
 
     Returns a row per piece: the id, ``piece`` (from 0), ``start`` (the document's
-    ids before it), ``length``, ``ids_crc32`` of its ids as little-endian unsigned
-    32-bit integers and, if asked for, these bytes as ``ids``. Each document ends
-    with ``end_id``, so an empty or null text gives one piece of length 1.
+    ids before it), ``length`` and ``ids``, its ids as little-endian unsigned 32-bit
+    integers. Each document ends with ``end_id``, so an empty or null text gives one
+    piece of length 1.
     """
     ship_package(docs.sparkSession)
 
@@ -45,20 +47,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = piece * capacity
             length = np.minimum(sizes[doc] - start, capacity)
-            data = memoryview(ids.astype("<u4").tobytes())
-            at = (bounds[doc] + start) * 4
-            spans = [data[a:b] for a, b in zip(at.tolist(), (at + 4 * length).tolist(), strict=True)]
-            columns = [batch.column(0).take(pa.array(doc)), pa.array(piece.astype(np.int32)),
-                       pa.array(start.astype(np.int64)), pa.array(length.astype(np.int64)),
-                       pa.array([zlib.crc32(x) for x in spans], pa.int64())]
-            names = ["id", "piece", "start", "length", "ids_crc32"]
-            if keep_ids:
-                columns, names = [*columns, pa.array([bytes(x) for x in spans], pa.binary())], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            edges = np.append(0, np.cumsum(length))  # pieces follow each other without gaps
+            step = max(1, BATCH_IDS // capacity)
+            for first in range(0, len(doc), step):
+                part = slice(first, first + step)
+                ends = edges[first:first + step + 1]
+                data = ids[ends[0]:ends[-1]].astype("<u4")
+                offsets = (4 * (ends - ends[0])).astype(np.int32)
+                held = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(doc[part])), pa.array(piece[part].astype(np.int32)),
+                     pa.array(start[part].astype(np.int64)), pa.array(length[part].astype(np.int64)), held],
+                    ["id", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * keep_ids
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    return (docs.select(F.col(id_col), F.col(text_col))
+            .mapInArrow(cut, f"id {kind}, piece int, start bigint, length bigint, ids binary")
+            .withColumnRenamed("id", id_col))
 
 
 class _Gaps:

@@ -71,7 +71,8 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences."""
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_path(PACK_TOKENIZER), SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    return (packing.pack(pieces, SEQUENCE_TOKENS)
+            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"))
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:

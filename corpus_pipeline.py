@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents, repeats included, into training sequences."""
+    """Pack the token ids of all documents, repeats included, into training sequences."""
     return packing.pack(packing.token_pieces(docs, tokenizer_path(PACK_TOKENIZER), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 

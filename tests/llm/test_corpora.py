@@ -124,6 +124,20 @@ def test_sequences_hold_every_token_once(docs, no_docs):
     assert packing.pack(packing.token_pieces(no_docs, path, 2048), 2048).count() == 0
 
 
+def test_sequences_hold_the_ids_of_every_document(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    texts = [r[1] for r in ROWS]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = defaultdict(bytes)
+    for r in sorted(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect(), key=lambda r: r.piece):
+        assert len(r.ids) == 4 * r.length and len(found[r.doc_id]) == 4 * r.start
+        found[r.doc_id] += r.ids
+    assert found == {i: b"".join(x.to_bytes(4, "little") for x in [*plain.encode(t or "", add_special_tokens=False).ids, 0])
+                     for i, t in enumerate(texts)}
+
+
 def test_token_files_give_back_the_ids(spark, docs, no_docs, tmp_path):
     from tokenizers import Tokenizer
 
