@@ -5,11 +5,15 @@ one. A cut always falls before a run of white space and, with the usual patterns
 between a letter and the punctuation after it. So a text's ids are those of its
 parts between such cuts, in a row. Each worker remembers the ids of parts it has
 met, up to ``REMEMBERED`` of them, and encodes only new ones.
+
+Added tokens such as ``<|endoftext|>`` are found before a text is cut, so a text
+that names one is encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import string
 from functools import lru_cache
 from itertools import chain
@@ -69,9 +73,12 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         normalizer = self.tokenizer.normalizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        # A normalizer can turn other text into a name that is sought after it, so then every text matches.
+        self.names = "|".join("" if t.normalized and normalizer is not None else re.escape(t.content) for t in added)
+        self.has_names = len(added) > 0
         self._forget()
 
     def _forget(self) -> None:
@@ -95,7 +102,28 @@ class Encoder:
 
         ``end_id`` follows each text if given. A null text is empty.
         """
-        parts, first_part = text_parts(pc.ascii_lower(as_texts(column)) if self.folds_case else column)
+        texts = as_texts(column)
+        whole = np.zeros(0, np.int64)
+        if self.has_names:
+            named = pc.match_substring_regex(texts, self.names, ignore_case=self.folds_case)
+            whole = np.flatnonzero(named.to_numpy(zero_copy_only=False))
+        if len(whole):
+            found = [np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+                     for i in whole.tolist()]
+            ids, bounds = self._encode_parts(pc.if_else(named, pa.scalar("", texts.type), texts))
+            size = np.zeros(len(bounds), np.int64)
+            size[whole + 1] = [len(x) for x in found]
+            ids = np.insert(ids, np.repeat(bounds[whole], size[whole + 1]), np.concatenate(found))
+            bounds = bounds + np.cumsum(size)
+        else:
+            ids, bounds = self._encode_parts(texts)
+        if end_id is None:
+            return ids, bounds
+        return np.insert(ids, bounds[1:], np.uint32(end_id)), bounds + np.arange(len(bounds))
+
+    def _encode_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for texts that name no added token."""
+        parts, first_part = text_parts(pc.ascii_lower(texts) if self.folds_case else texts)
         coded = parts.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) + len(words) > REMEMBERED:
@@ -107,10 +135,7 @@ class Encoder:
         size = (starts[slot + 1] - starts[slot])[codes]
         before = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(starts[slot][codes] - before[:-1], size) + np.arange(before[-1])]
-        bounds = before[first_part]
-        if end_id is None:
-            return ids, bounds
-        return np.insert(ids, bounds[1:], np.uint32(end_id)), bounds + np.arange(len(bounds))
+        return ids, before[first_part]
 
 
 @lru_cache(maxsize=2)
