@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basinrisk.llm.ranks import number_rows
+
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else; a null text is empty.
@@ -34,30 +36,31 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     an empty one. Rows that repeat an id with an equal text are all ``kept`` or
     all not, as nothing tells them apart.
     """
-    return _grouped(docs, id_col, text_col, keep).drop("_mark")
+    return _grouped(docs, id_col, text_col, keep)
 
 
-def _grouped(docs: DataFrame, id_col: str, text_col: str, keep: str) -> DataFrame:
-    """``duplicate_groups`` with ``_mark``, a short hash that tells apart the texts of one id."""
+def _grouped(docs: DataFrame, id_col: str, text_col: str, keep: str, *more: str) -> DataFrame:
+    """``duplicate_groups`` with ``more`` columns of ``docs``."""
     pick = {"min": F.min, "max": F.max}[keep]
-    rows = docs.select(F.col(id_col), lower_ascii(F.col(text_col)).alias("_text"))
+    rows = docs.select(F.col(id_col), lower_ascii(F.col(text_col)).alias("_text"), *more)
     groups = (rows.groupBy(F.md5("_text").alias("_hash"), "_text")
               .agg(pick(id_col).alias("keep_id"), F.count("*").alias("group_size"))
               .select("_hash", F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    keyed = rows.select(id_col, F.md5("_text").alias("_hash"), F.sha2("_text", 256).alias("text_sha256"),
-                        F.xxhash64("_text").alias("_mark"))
+    keyed = rows.select(id_col, F.md5("_text").alias("_hash"), F.sha2("_text", 256).alias("text_sha256"), *more)
     return (keyed.join(groups, ["_hash", "text_sha256"])
             .select(id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "text_sha256", "_mark"))
+                    "text_sha256", *more))
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     keep: str = "min") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps.
+    """One row of ``docs`` for each text.
 
-    Rows that share an id but not a text are told apart. Rows that repeat both
-    count as one document and stay or go together. Of rows without an id, all stay.
+    It is the row with the smallest id, or with the largest if ``keep`` is "max".
+    Of rows that repeat both id and text the first stays, and so it does if no row
+    of a text has an id. ``docs`` is written once to the shared checkpoint folder.
     """
-    mark = F.xxhash64(lower_ascii(F.col(text_col)))
-    gone = _grouped(docs, id_col, text_col, keep).where(~F.col("kept")).select(id_col, "_mark")
-    return docs.withColumn("_mark", mark).join(gone, [id_col, "_mark"], "left_anti").select(*docs.columns)
+    rows = number_rows(docs)
+    first = (_grouped(rows, id_col, text_col, keep, "_row").where("kept")
+             .groupBy("text_sha256").agg(F.min("_row").alias("_row")).select("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

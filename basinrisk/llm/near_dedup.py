@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinrisk.llm.components import connected_components
+from basinrisk.llm.ranks import number_rows
 from basinrisk.llm.words import as_texts, small_batches
 from basinrisk.session import cut_lineage, ship_package
 
@@ -198,12 +199,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, id
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.
+    """``docs`` with one row of each group: the one with the smallest id.
 
-    Rows that share an id but not a text are told apart: one goes only if its own
-    group keeps another id. Rows without an id all stay.
+    Of rows that share this id the first stays, and so it does if no row of a group
+    has an id. ``docs`` is written once to the shared checkpoint folder.
     """
-    groups = near_duplicate_groups(docs, shingle, radius, id_col, text_col)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col, F.col("text_mark").alias("_mark"))
-    return (docs.withColumn("_mark", F.xxhash64(text_col)).join(gone, [id_col, "_mark"], "left_anti")
-            .select(*docs.columns))
+    rows = number_rows(docs)
+    groups = near_duplicate_groups(rows, shingle, radius, "_row", text_col).select("_row", "component_id")
+    place = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("_row").alias("row"))
+    first = (groups.join(rows.select("_row", F.col(id_col)), "_row")
+             .groupBy("component_id").agg(F.min(place).alias("_first")).select(F.col("_first.row").alias("_row")))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

@@ -1,15 +1,29 @@
-"""Gapless numbers inside groups of any size."""
+"""Numbers of rows: unique ones in a table, and gapless ones inside groups of any size."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinrisk.session import checkpoint_dir
+
 SLICES = 256
 
 
+def number_rows(df: DataFrame, name: str = "_row") -> DataFrame:
+    """Add a number that no other row has.
+
+    The rows are written with their numbers to the shared checkpoint folder, so each
+    keeps its number however often the result is read.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def number_in_group(df: DataFrame, group: Sequence[str], spread: Column, order: Sequence[Column],
                     name: str, slices: int = SLICES) -> DataFrame:
     """Number the rows of each group from 0 without gaps.

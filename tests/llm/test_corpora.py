@@ -68,6 +68,15 @@ def test_dropping_duplicates_loses_no_text(docs, no_docs):
     assert exact_dedup.drop_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, near_dedup.drop_near_duplicates])
+def test_one_row_of_repeated_rows_stays(spark, docs, drop):
+    nameless = spark.createDataFrame([(None, GERMAN * 9, "de", "web", 1, "a", "b")] * 3, SCHEMA)
+    once, twice = drop(docs.union(nameless)), drop(docs.union(nameless).union(docs))
+    texts = Counter(lower(r.text) for r in once.collect())
+    assert max(texts.values()) == 1 and texts[lower(GERMAN * 9)] + texts[lower(GERMAN * 4)] >= 1
+    assert Counter(once.collect()) == Counter(twice.collect())
+
+
 def test_near_groups_equal_all_pairs(docs, no_docs):
     prints = [(r[0], near_dedup.fingerprint(r[1] or "", 4)) for r in ROWS]
     group = {p: p for _, p in prints}
