@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinrisk.llm import (exact_dedup, html_text, language_id, mixing, near_dedup, packing, pitman_yor, quality,
-                           sharding, token_files)
+from basinrisk.llm import (exact_dedup, html_text, language_id, mixing, near_dedup, packing, phrases, pitman_yor,
+                           quality, sharding, token_files)
 from basinrisk.llm.tokens import tokenizer_path
 
 SHARDS = 40
@@ -97,3 +97,8 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (judged.withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull()).drop("text"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest word collocations of every language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
