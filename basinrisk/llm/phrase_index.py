@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from basinrisk.llm.words import as_texts
 
@@ -29,7 +30,7 @@ _KIND[list(b".,;:!?\n\x0b\x0c\r")] = 2
 
 
 def word_ids(texts) -> tuple[pa.Array, np.ndarray]:
-    """Distinct words in lower case, and all texts as ids from 1 on; 0 ends every run of words."""
+    """Distinct words in lower case and order, and all texts as ids from 1 on; 0 ends every run of words."""
     texts = as_texts(texts)
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
@@ -47,11 +48,14 @@ def word_ids(texts) -> tuple[pa.Array, np.ndarray]:
     edges = np.append(np.cumsum(word, dtype=np.int64)[starts] - 1, len(letters))
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges.tobytes()), pa.py_buffer(letters.tobytes()))
     coded = words.dictionary_encode()
+    order = pc.array_sort_indices(coded.dictionary)
+    rank = np.empty(len(order), np.int64)
+    rank[order.to_numpy()] = np.arange(1, len(order) + 1)
     run = (np.cumsum(kind == 2, dtype=np.int64) + np.cumsum(first[:-1], dtype=np.int64))[starts]
     last = np.append(run[1:] != run[:-1], True)
     ids = np.zeros(len(starts) + np.count_nonzero(last), np.int64)
-    ids[np.arange(len(starts)) + np.cumsum(last) - last] = coded.indices.to_numpy().astype(np.int64) + 1
-    return coded.dictionary, ids
+    ids[np.arange(len(starts)) + np.cumsum(last) - last] = rank[coded.indices.to_numpy()]
+    return coded.dictionary.take(order), ids
 
 
 def _transform(ids: np.ndarray) -> np.ndarray:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrisk.llm.phrase_index import DEPTH, PhraseIndex, Phrases, word_ids
+from basinrisk.llm.stored import stored
 from basinrisk.llm.words import small_batches
-from basinrisk.session import cut_lineage, ship_package
+from basinrisk.session import ship_package
 
 #: Bytes of text that one shard indexes, unless a single text is longer.
 SHARD_BYTES = 16 << 20
@@ -78,7 +79,7 @@ def index_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             yield shard(lang)
 
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)), F.coalesce(F.col(text_col), F.lit("")))
-    return cut_lineage(texts.mapInArrow(build, _INDEX))
+    return stored(texts.mapInArrow(build, _INDEX), "phrase-index")
 
 
 def _vocabulary(data: bytes) -> pa.Array:
@@ -97,14 +98,14 @@ def _count_rows(shard: int, lang: str, vocabulary: pa.Array, phrases: Phrases, s
 
 
 def _short_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and pairs of each shard."""
+    """Words and pairs of each shard, in alphabetical order, in which a shuffle packs them best."""
     for batch in batches:
         for row in (r for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
             if row["n_words"]:
                 index, names = PhraseIndex(_unpack(row["before"]), _unpack(row["after"])), _vocabulary(row["vocabulary"])
                 words = index.words()
                 yield from _count_rows(row["shard"], row["lang"], names, words)
-                yield from _count_rows(row["shard"], row["lang"], names, index.extend(words, to_left=True))
+                yield from _count_rows(row["shard"], row["lang"], names, index.extend(words, to_left=False))
 
 
 def _long_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +138,8 @@ def _long_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``n`` (its words, 1 to 4) and ``f`` for phrases that occur ``least`` times or more."""
     everywhere = Window.partitionBy("lang", "phrase")
-    short = cut_lineage(shards.mapInArrow(_short_phrases, _COUNTS)
-                        .withColumn("f", F.sum("f").over(everywhere)).where(F.col("f") >= least))
+    short = stored(shards.mapInArrow(_short_phrases, _COUNTS)
+                        .withColumn("f", F.sum("f").over(everywhere)).where(F.col("f") >= least), "short-phrases")
     pairs = short.where("n = 2").groupBy("shard").agg(F.collect_list("phrase").alias("pairs"))
     long = (shards.join(pairs, "shard").mapInArrow(_long_phrases, _COUNTS)
             .groupBy("lang", "phrase", "n").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
@@ -159,7 +160,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorb_perce
     and ``score``. Repeated rows count each time. An empty table gives an empty result.
     """
     shards = index_shards(docs, text_col, lang_col, shard_bytes)
-    known = cut_lineage(frequent_phrases(shards, least))
+    known = stored(frequent_phrases(shards, least), "phrases")
     found = known.where("n > 1")
     # A longer phrase holds a shorter one with at least as many occurrences in between, so one word more is enough.
     inside = F.array(F.expr("substring_index(phrase, ' ', n - 1)"), F.expr("substring_index(phrase, ' ', 1 - n)"))
