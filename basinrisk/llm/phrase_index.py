@@ -12,6 +12,7 @@ that length and is much cheaper than a full sort.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,13 +46,13 @@ def word_ids(texts) -> tuple[pa.Array, np.ndarray]:
     if not len(starts):
         return pa.array([], pa.large_string()), np.zeros(0, np.int64)
     letters = _FOLD[raw[word]]
-    edges = np.append(np.cumsum(word, dtype=np.int64)[starts] - 1, len(letters))
+    edges = np.append(np.cumsum(word, dtype=np.int32)[starts] - 1, len(letters)).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges.tobytes()), pa.py_buffer(letters.tobytes()))
     coded = words.dictionary_encode()
     order = pc.array_sort_indices(coded.dictionary)
     rank = np.empty(len(order), np.int64)
     rank[order.to_numpy()] = np.arange(1, len(order) + 1)
-    run = (np.cumsum(kind == 2, dtype=np.int64) + np.cumsum(first[:-1], dtype=np.int64))[starts]
+    run = np.cumsum(kind == 2, dtype=np.int32)[starts] + np.cumsum(first[:-1], dtype=np.int32)[starts]
     last = np.append(run[1:] != run[:-1], True)
     ids = np.zeros(len(starts) + np.count_nonzero(last), np.int64)
     ids[np.arange(len(starts)) + np.cumsum(last) - last] = rank[coded.indices.to_numpy()]
@@ -61,12 +62,16 @@ def word_ids(texts) -> tuple[pa.Array, np.ndarray]:
 def _transform(ids: np.ndarray) -> np.ndarray:
     """The word before every place, places sorted by the ``DEPTH`` words from them on."""
     rank, reach = ids, 1
-    while reach < DEPTH:
-        key = rank * (rank.max() + 1) + np.roll(rank, -reach)
+    while True:
+        key = np.roll(rank, -reach)
+        key += rank * (rank.max() + 1)
+        order = np.argsort(key)
         reach *= 2
-        if reach < DEPTH:
-            rank = np.unique(key, return_inverse=True)[1]
-    return np.roll(ids, 1)[np.argsort(key)].astype(np.uint32)
+        if reach >= DEPTH:
+            return np.roll(ids, 1)[order].astype(np.uint32)
+        key = key[order]
+        rank = np.empty(len(key), np.int64)
+        rank[order] = np.cumsum(np.append(False, key[1:] != key[:-1]))
 
 
 @dataclass
@@ -78,7 +83,7 @@ class Phrases:
     right: np.ndarray
     count: np.ndarray
 
-    def where(self, kept: np.ndarray) -> Phrases:
+    def where(self, kept: np.ndarray | slice) -> Phrases:
         return Phrases([w[kept] for w in self.words], self.left[kept], self.right[kept], self.count[kept])
 
 
@@ -104,26 +109,33 @@ class PhraseIndex:
     def _step(self, transform: np.ndarray) -> np.ndarray:
         """The place, in the same order, of the word before each place."""
         if id(transform) not in self._steps:
-            step = np.empty(len(transform), np.int64)
-            step[np.argsort(transform, kind="stable")] = np.arange(len(transform))
+            step = np.empty(len(transform), np.uint32)
+            step[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=np.uint32)
             self._steps[id(transform)] = step
         return self._steps[id(transform)]
 
-    def extend(self, phrases: Phrases, to_left: bool) -> Phrases:
-        """Every phrase with each word that occurs before it, or after it."""
+    def extend(self, phrases: Phrases, to_left: bool, places: int = 1 << 19) -> Iterator[Phrases]:
+        """Every phrase with each word that occurs before it, or after it.
+
+        Phrases are taken in groups of about ``places`` occurrences, to bound memory.
+        """
+        group = (np.cumsum(phrases.count) - phrases.count) // places
+        edges = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group)) if len(group) else [0]
+        for first, last in zip(edges[:-1], edges[1:]):
+            yield self._extend(phrases.where(slice(first, last)), to_left)
+
+    def _extend(self, phrases: Phrases, to_left: bool) -> Phrases:
         transform = self.before if to_left else self.after
         near, far = (phrases.left, phrases.right) if to_left else (phrases.right, phrases.left)
         edges = np.append(0, np.cumsum(phrases.count))
         which = np.repeat(np.arange(len(phrases.count)), phrases.count)
-        if not len(which):
-            return Phrases([np.zeros(0, np.int64)] * (len(phrases.words) + 1), near, far, phrases.count)
         at = np.arange(edges[-1]) + (near - edges[:-1])[which]
         key = which * (np.int64(transform.max()) + 1) + transform[at]
         order = np.argsort(key)
         key = key[order]
         firsts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         parent, word = which[order[firsts]], transform[at[order[firsts]]].astype(np.int64)
-        place = np.minimum.reduceat(self._step(transform)[at[order]], firsts)
+        place = np.minimum.reduceat(self._step(transform)[at[order]], firsts).astype(np.int64)
         other = far[parent] + firsts - edges[parent]
         words = [w[parent] for w in phrases.words]
         longer = Phrases([word, *words] if to_left else [*words, word], place if to_left else other,

@@ -17,13 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basinrisk.llm.phrase_index import DEPTH, PhraseIndex, Phrases, word_ids
+from basinrisk.llm.phrase_index import PhraseIndex, Phrases, word_ids
 from basinrisk.llm.stored import stored
 from basinrisk.llm.words import small_batches
 from basinrisk.session import ship_package
 
 #: Bytes of text that one shard indexes, unless a single text is longer.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 12 << 20
 NO_LANGUAGE = "und"
 _INDEX = "shard bigint, lang string, n_words bigint, vocabulary binary, before binary, after binary"
 _COUNTS = "shard bigint, lang string, phrase string, n int, f bigint"
@@ -57,6 +57,7 @@ def index_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             del sizes[lang]
             number += 1
             index = PhraseIndex.of(ids) if len(ids) else PhraseIndex(ids, ids)
+            pa.default_memory_pool().release_unused()
             names = pa.compress("\n".join(vocabulary.to_pylist()).encode(), "zstd", asbytes=True)
             length = pc.sum(pc.binary_length(vocabulary)).as_py() or 0
             names = (length + max(0, len(vocabulary) - 1)).to_bytes(8, "little") + names
@@ -105,7 +106,8 @@ def _short_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 index, names = PhraseIndex(_unpack(row["before"]), _unpack(row["after"])), _vocabulary(row["vocabulary"])
                 words = index.words()
                 yield from _count_rows(row["shard"], row["lang"], names, words)
-                yield from _count_rows(row["shard"], row["lang"], names, index.extend(words, to_left=False))
+                for pairs in index.extend(words, to_left=False):
+                    yield from _count_rows(row["shard"], row["lang"], names, pairs)
 
 
 def _long_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,13 +128,12 @@ def _long_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 return frequent[at] == a * size + b
 
             index = PhraseIndex(_unpack(row["before"]), _unpack(row["after"]))
-            phrases = index.extend(index.words(), to_left=True)
-            phrases = phrases.where(known(*phrases.words))
-            for length in range(3, DEPTH + 1):
-                to_left = length % 2 == 1
-                phrases = index.extend(phrases, to_left)
-                phrases = phrases.where(known(*(phrases.words[:2] if to_left else phrases.words[-2:])))
-                yield from _count_rows(row["shard"], row["lang"], names, phrases)
+            for pairs in index.extend(index.words(), to_left=False):
+                for triples in index.extend(pairs.where(known(*pairs.words)), to_left=True):
+                    triples = triples.where(known(*triples.words[:2]))
+                    yield from _count_rows(row["shard"], row["lang"], names, triples)
+                    for longest in index.extend(triples, to_left=False):
+                        yield from _count_rows(row["shard"], row["lang"], names, longest.where(known(*longest.words[-2:])))
 
 
 def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:

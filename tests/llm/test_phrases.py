@@ -37,11 +37,11 @@ def test_index_counts_every_phrase(texts):
     vocabulary, ids = word_ids(pa.array(texts, pa.string()))
     names = np.array(["", *vocabulary.to_pylist()], object)
     index = PhraseIndex.of(ids)
-    found, phrases = Counter(), index.words()
-    for step in (None, True, False, True):
-        if step is not None:
-            phrases = index.extend(phrases, step)
-        found.update({tuple(names[[w[i] for w in phrases.words]]): int(c) for i, c in enumerate(phrases.count)})
+    found, groups = Counter(), [index.words()]
+    for step in (True, False, True, None):
+        for phrases in groups:
+            found.update({tuple(names[[w[i] for w in phrases.words]]): int(c) for i, c in enumerate(phrases.count)})
+        groups = [longer for phrases in groups for longer in index.extend(phrases, step, places=40)]
     assert found == counts(texts)
 
 
