@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinrisk.llm.memory import release, releasing
 from basinrisk.llm.phrase_index import PhraseIndex, Phrases, word_ids
 from basinrisk.llm.stored import stored
 from basinrisk.llm.words import small_batches
@@ -57,7 +58,7 @@ def index_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             del sizes[lang]
             number += 1
             index = PhraseIndex.of(ids) if len(ids) else PhraseIndex(ids, ids)
-            pa.default_memory_pool().release_unused()
+            release()
             names = pa.compress("\n".join(vocabulary.to_pylist()).encode(), "zstd", asbytes=True)
             length = pc.sum(pc.binary_length(vocabulary)).as_py() or 0
             names = (length + max(0, len(vocabulary) - 1)).to_bytes(8, "little") + names
@@ -80,7 +81,7 @@ def index_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             yield shard(lang)
 
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)), F.coalesce(F.col(text_col), F.lit("")))
-    return stored(texts.mapInArrow(build, _INDEX), "phrase-index")
+    return stored(texts.mapInArrow(releasing(build), _INDEX), "phrase-index")
 
 
 def _vocabulary(data: bytes) -> pa.Array:
@@ -139,10 +140,10 @@ def _long_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``n`` (its words, 1 to 4) and ``f`` for phrases that occur ``least`` times or more."""
     everywhere = Window.partitionBy("lang", "phrase")
-    short = stored(shards.mapInArrow(_short_phrases, _COUNTS)
+    short = stored(shards.mapInArrow(releasing(_short_phrases), _COUNTS)
                         .withColumn("f", F.sum("f").over(everywhere)).where(F.col("f") >= least), "short-phrases")
     pairs = short.where("n = 2").groupBy("shard").agg(F.collect_list("phrase").alias("pairs"))
-    long = (shards.join(pairs, "shard").mapInArrow(_long_phrases, _COUNTS)
+    long = (shards.join(pairs, "shard").mapInArrow(releasing(_long_phrases), _COUNTS)
             .groupBy("lang", "phrase", "n").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
     return short.select("lang", "phrase", "n", "f").distinct().union(long)
 
