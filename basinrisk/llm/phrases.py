@@ -24,7 +24,7 @@ from basinrisk.llm.words import small_batches
 from basinrisk.session import ship_package
 
 #: Bytes of text that one shard indexes, unless a single text is longer.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20
 NO_LANGUAGE = "und"
 _INDEX = "shard bigint, lang string, n_words bigint, vocabulary binary, before binary, after binary"
 _COUNTS = "shard bigint, lang string, phrase string, n int, f bigint"

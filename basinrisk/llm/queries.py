@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinrisk.llm import (exact_dedup, html_text, language_id, mixing, near_dedup, packing, phrases, pitman_yor,
-                           quality, sharding, token_files)
+                           quality, repeated_text, sharding, token_files)
 from basinrisk.llm.tokens import tokenizer_path
 
 SHARDS = 40
@@ -14,6 +14,7 @@ SEQUENCE_TOKENS = 2048
 PACK_TOKENIZER = "word_bpe_49k.json"
 FILE_TOKENIZER = "byte_bpe_50k.json"
 SHINGLE_WORDS = 4
+PASSAGE_BYTES = 100
 RADIUS_BITS = 4
 
 
@@ -102,3 +103,10 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest word collocations of every language."""
     return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    kept = repeated_text.remove_repeats(_table(spark, data_dir, "documents"), PASSAGE_BYTES)
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
