@@ -29,6 +29,8 @@ from basinrisk.session import ship_package
 #: Strings sorted at once, and the most that one anchor may bring.
 SORTED_STRINGS = 20_000
 _TEXT_BYTES = 4 << 20
+#: Tasks that share the rows of a very common anchor.
+SPREAD = 64
 _WEIGHT = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -107,10 +109,30 @@ def _binary(raw: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Array:
         pa.large_binary(), len(first), [None, pa.py_buffer(edges.tobytes()), pa.py_buffer(data.tobytes())]).cast(pa.binary())
 
 
-_STRINGS = "anchor bigint, id bigint, version bigint, at bigint, piece binary"
+_STRINGS = "anchor bigint, id bigint, version bigint, at bigint, size bigint, piece binary"
 _FOUND = "id bigint, version bigint, at bigint, size bigint, piece binary"
 
 
+def _string_rows(anchor: pa.Array, rows: pa.Array, batch: pa.RecordBatch, at: np.ndarray, size: np.ndarray,
+                 pieces: pa.Array) -> pa.RecordBatch:
+    """Strings with their anchors. One that equals an earlier string of the batch is a repeat already.
+
+    Repeats lose their bytes and get an anchor of their own, so copies of a common string
+    don't all travel to one task.
+    """
+    ids = batch.column("id").take(rows)
+    key, code = ids.to_numpy(), pieces.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((at, key, code))
+    first = np.append(True, np.diff(code[order]) != 0)[:len(order)]
+    earliest = order[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(order) else order
+    late = np.zeros(len(order), bool)
+    late[order] = (key[order] != key[earliest]) | (at[order] != at[earliest])
+    return pa.RecordBatch.from_arrays(
+        [pc.if_else(late, pa.array(key * 1_000_003 + at), anchor), ids, batch.column("version").take(rows), pa.array(at),
+         pa.array(size.astype(np.int64)), pc.if_else(late, None, pieces)],
+        ["anchor", "id", "version", "at", "size", "piece"])
+
+
 def _cutter(length: int, gram: int):
     """Task that cuts the column ``piece`` and returns anchors with the strings themselves."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +141,7 @@ def _cutter(length: int, gram: int):
             text, first, end, anchor = anchored_strings(raw, edges, length, gram)
             rows = pa.array(text)
             at = batch.column("at").to_numpy()[text] + first - edges[text]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), batch.column("id").take(rows), batch.column("version").take(rows), pa.array(at),
-                 _binary(raw, first, end)], ["anchor", "id", "version", "at", "piece"])
+            yield _string_rows(pa.array(anchor), rows, batch, at, end - first, _binary(raw, first, end))
     return releasing(cut)
 
 
@@ -148,9 +168,8 @@ def _slice_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         at = wanted.field("at").to_numpy()
         first = at + edges[text]
         rows = pa.array(text)
-        yield pa.RecordBatch.from_arrays(
-            [wanted.field("anchor"), batch.column("id").take(rows), batch.column("version").take(rows), pa.array(at),
-             _binary(raw, first, first + wanted.field("size").to_numpy())], ["anchor", "id", "version", "at", "piece"])
+        size = wanted.field("size").to_numpy()
+        yield _string_rows(wanted.field("anchor"), rows, batch, at, size, _binary(raw, first, first + size))
 
 
 def _repeat_finder(length: int, most: int):
@@ -164,8 +183,8 @@ def _repeat_finder(length: int, most: int):
                                           ["id", "version", "at", "size", "piece"])
 
     def solve(block: list[tuple]) -> Iterator[tuple]:
-        data = np.frombuffer(b"".join(r[4] for r in block), np.uint8)
-        edges = np.append(0, np.cumsum([len(r[4]) for r in block]))
+        data = np.frombuffer(b"".join(r[5] for r in block), np.uint8)
+        edges = np.append(0, np.cumsum([len(r[5]) for r in block]))
         _, rank = np.unique(np.array([r[1] for r in block]), return_inverse=True)
         order = (rank << 40) + np.array([r[3] for r in block])
         string, start = later_repeats(data, edges, order, length)
@@ -184,15 +203,18 @@ def _repeat_finder(length: int, most: int):
         for _, group in groupby(rows, key=lambda r: r[0]):
             held, common, before = [], False, None
             for row in group:
-                if before is not None and row[4] == before[4]:
+                if row[5] is None:
+                    yield row[1], row[2], row[3], row[4], None
+                    continue
+                if before is not None and row[5] == before[5]:
                     if (row[1], row[3]) > (before[1], before[3]):
-                        yield row[1], row[2], row[3], len(row[4]), None
+                        yield row[1], row[2], row[3], row[4], None
                         continue
                 before = row
                 held.append(row)
                 if common or len(held) > most:
                     common = True
-                    yield from ((r[1], r[2], r[3], 0, r[4]) for r in held)
+                    yield from ((r[1], r[2], r[3], 0, r[5]) for r in held)
                     held = []
             if len(held) > 1:
                 block += held
@@ -221,8 +243,14 @@ def repeated_spans(docs: DataFrame, length: int, gram: int | None = None, most:
     """
     gram = gram or max(1, length // 3)
     anchors = docs.mapInArrow(_anchor_finder(length, gram), "anchor bigint, id bigint, version bigint, at bigint, size int")
-    common = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = stored(anchors.join(common, "anchor").groupBy("id", "version")
+    common = stored(anchors.groupBy("anchor").count().where("count > 1"), "common-anchors")
+    # Rows of an anchor that holds over a thousandth of them are dealt to many tasks. There are at most a thousand.
+    many = (common.agg(F.sum("count")).first()[0] or 0) / 1000
+    hot = F.broadcast(common.where(F.col("count") > many).select("anchor", F.lit(SPREAD).alias("spread")))
+    dealt = anchors.join(hot, "anchor", "left").withColumn(
+        "part", F.coalesce(F.pmod(F.xxhash64("id", "at"), "spread"), F.lit(0)))
+    parts = F.when(F.col("count") > many, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    wanted = stored(dealt.join(common.select("anchor", F.explode(parts).alias("part")), ["anchor", "part"]).groupBy("id", "version")
                     .agg(F.collect_list(F.struct("anchor", "at", "size")).alias("wanted")), "anchors")
     strings = docs.join(wanted, ["id", "version"]).mapInArrow(releasing(_slice_strings), _STRINGS)
     results = []
