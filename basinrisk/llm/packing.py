@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basinrisk.llm.memory import releasing
 from basinrisk.llm.ranks import number_in_group
+from basinrisk.llm.stored import stored
 from basinrisk.llm.tokens import encoder
 from basinrisk.llm.words import small_batches
-from basinrisk.session import cut_lineage, ship_package
+from basinrisk.session import ship_package
 
 #: Token ids that a task hands over at once.
 BATCH_IDS = 1 << 22
@@ -39,6 +41,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     ship_package(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _cut(batches)
+        encoder(tokenizer).forget()
+
+    def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             ids, bounds = encoder(tokenizer).encode(batch.column(1), end_id)
             sizes = np.diff(bounds)
@@ -62,7 +68,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col), F.col(text_col))
-            .mapInArrow(cut, f"id {kind}, piece int, start bigint, length bigint, ids binary")
+            .mapInArrow(releasing(cut), f"id {kind}, piece int, start bigint, length bigint, ids binary")
             .withColumnRenamed("id", id_col))
 
 
@@ -173,7 +179,7 @@ def pack(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> DataFrame:
     folder, as it is read more than once.
     """
     ship_package(pieces.sparkSession)
-    pieces = cut_lineage(pieces)
+    pieces = stored(pieces, "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     if counts and not 1 <= min(counts) <= max(counts) <= capacity:
         raise ValueError(f"lengths must be 1 to {capacity}")

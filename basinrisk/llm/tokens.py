@@ -79,9 +79,10 @@ class Encoder:
         # A normalizer can turn other text into a name that is sought after it, so then every text matches.
         self.names = "|".join("" if t.normalized and normalizer is not None else re.escape(t.content) for t in added)
         self.has_names = len(added) > 0
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the ids of all parts, as at the end of a task."""
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.starts = np.zeros(1, np.int64)
@@ -127,7 +128,7 @@ class Encoder:
         coded = parts.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) + len(words) > REMEMBERED:
-            self._forget()
+            self.forget()
         self._learn([w for w in words if w not in self.known])
         slot = np.fromiter((self.known[w] for w in words), np.int64, len(words))
         codes = coded.indices.to_numpy()
