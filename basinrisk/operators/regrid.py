@@ -14,9 +14,10 @@ from basinrisk.grid import Grid
 OVERVIEW_FACTORS = (2, 4, 8, 16, 32)
 
 
-def overviews(cells: DataFrame, factors=OVERVIEW_FACTORS, value: str = "elevation") -> DataFrame:
+def overviews(cells: DataFrame, factors=OVERVIEW_FACTORS, value: str = "elevation", keys=()) -> DataFrame:
     """Block means at each factor, skipping NULLs: (factor, block_row, block_col, value, n_valid).
 
+    Rows that differ in ``keys`` belong to different rasters; the keys come first in the result.
     When each factor divides the next, a level is aggregated from the one
     before it (sums and counts), so the full-resolution cells are read once.
     """
@@ -26,19 +27,19 @@ def overviews(cells: DataFrame, factors=OVERVIEW_FACTORS, value: str = "elevatio
     for f in factors:
         if prev is not None and f % prev_f == 0:
             step = f // prev_f
-            cur = prev.groupBy(F.floor(F.col("block_row") / step).cast("int").alias("block_row"),
+            cur = prev.groupBy(*keys, F.floor(F.col("block_row") / step).cast("int").alias("block_row"),
                                F.floor(F.col("block_col") / step).cast("int").alias("block_col")) \
                 .agg(F.sum("s").alias("s"), F.sum("n_valid").alias("n_valid"))
         else:
-            cur = cells.groupBy(F.floor(F.col("row") / f).cast("int").alias("block_row"),
+            cur = cells.groupBy(*keys, F.floor(F.col("row") / f).cast("int").alias("block_row"),
                                 F.floor(F.col("col") / f).cast("int").alias("block_col")) \
                 .agg(F.sum(value).alias("s"), F.count(value).alias("n_valid"))
-        levels.append(cur.select(F.lit(f).alias("factor"), "block_row", "block_col", "s", "n_valid"))
+        levels.append(cur.select(*keys, F.lit(f).alias("factor"), "block_row", "block_col", "s", "n_valid"))
         prev, prev_f = cur, f
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)
-    return out.select("factor", "block_row", "block_col",
+    return out.select(*keys, "factor", "block_row", "block_col",
                       F.when(F.col("n_valid") > 0, F.col("s") / F.col("n_valid")).alias("value"),
                       F.col("n_valid").cast("long").alias("n_valid"))
 

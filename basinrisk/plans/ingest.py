@@ -8,15 +8,18 @@ written table read back, which also cuts the lineage for later stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basinrisk.grid import load_grids
+from basinrisk.grid import Grid, load_grids
 from basinrisk.session import cut_lineage, output_dir
 from basinrisk.sources import read_table
 from basinrisk.sources.basins import clean_basins
 from basinrisk.sources.burn import clean_burn_cells
 from basinrisk.sources.dem import clean_dem
+from basinrisk.sources.geojson import read_basin_features
 from basinrisk.sources.labels import clean_labels, label_file_lines, latest_file_labels
 from basinrisk.sources.rain import curate_rain
+from basinrisk.sources.tiles import read_tiles
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -70,7 +73,17 @@ def ingest_dem(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def ingest_basins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean basin table; quarantine missing or invalid geometry."""
-    clean, quarantine = clean_basins(read_table(spark, data_dir, "basins"))
+    return _ingest_basins(read_table(spark, data_dir, "basins"), data_dir, out_dir)
+
+
+def ingest_basin_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """``ingest_basins`` for the GeoJSON feature collections under ``path``."""
+    return _ingest_basins(read_basin_features(spark, path), path, out_dir)
+
+
+def _ingest_basins(basins: DataFrame, data_dir: str, out_dir: str | None) -> DataFrame:
+    spark = basins.sparkSession
+    clean, quarantine = clean_basins(basins)
     quarantine.write.mode("overwrite").parquet(_out(spark, "basins_quarantine", data_dir, out_dir))
     out = _write(clean, _out(spark, "basins_clean", data_dir, out_dir))
     return out.select("huc12", "name", "states", "area_sqkm", "geometry", "n_parts", "n_vertices")
@@ -97,3 +110,18 @@ def ingest_label_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines.where("NOT valid").drop("valid").write.mode("overwrite").parquet(
         _out(spark, "label_files_quarantine", data_dir, out_dir))
     return _write(latest_file_labels(lines), _out(spark, "label_files_clean", data_dir, out_dir))
+
+
+def ingest_raster_tiles(spark: SparkSession, burn_path: str, dem_path: str, grids: dict[str, Grid],
+                        out_dir: str | None = None) -> DataFrame:
+    """Write the cells of burn severity and elevation tiles as one table, and a table of rejected files.
+
+    Burn tiles lie in a folder ``fire_id=<id>`` each. Every file is read once.
+    """
+    fire = F.regexp_extract("path", r"fire_id=(\d+)", 1).cast("bigint")
+    burn = read_tiles(spark, burn_path, grids["burn"]).withColumn("fire_id", fire).withColumn("band", F.lit("burn"))
+    dem = read_tiles(spark, dem_path, grids["dem"]).withColumn("fire_id", F.lit(0).cast("bigint")).withColumn("band", F.lit("dem"))
+    cells = _write(burn.union(dem), _out(spark, "raster_tiles_read", burn_path, out_dir))
+    cells.where("reason IS NOT NULL").select("band", "path", "reason").write.mode("overwrite").parquet(
+        _out(spark, "raster_tiles_rejected", burn_path, out_dir))
+    return cells.where("reason IS NULL").select("band", "fire_id", "row", "col", "value")

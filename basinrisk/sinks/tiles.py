@@ -74,11 +74,11 @@ def encode_geotiff(data: np.ndarray, x0: float, y0: float, res_x: float, res_y:
     return b"".join(out)
 
 
-def _tile_writer(path: str, grid: Grid, tile: int, epsg: int):
+def _tile_writer(path: str, grid: Grid, tile: int, epsg: int, nodata: float, group: str | None):
     from pyarrow import fs as pafs
 
     def write(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        level, tr, tc = (int(k) for k in key)
+        *own, level, tr, tc = (int(k) for k in key)
         factor = 1 << level
         n_rows = -(-grid.n_rows // factor)
         n_cols = -(-grid.n_cols // factor)
@@ -87,31 +87,37 @@ def _tile_writer(path: str, grid: Grid, tile: int, epsg: int):
         data = np.full((h, w), np.nan)
         data[pdf["r"].to_numpy() - r0, pdf["c"].to_numpy() - c0] = pdf["value"].to_numpy(dtype=float)
         res_x, res_y = grid.res_x * factor, grid.res_y * factor
-        blob = encode_geotiff(data, grid.x0 + c0 * res_x, grid.y0 - r0 * res_y, res_x, res_y, epsg)
+        blob = encode_geotiff(data, grid.x0 + c0 * res_x, grid.y0 - r0 * res_y, res_x, res_y, epsg, nodata)
         filesystem, root = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
-        folder = f"{root.rstrip('/')}/level={level}"
+        folder = "/".join([root.rstrip("/"), *(f"{group}={k}" for k in own), f"level={level}"])
         filesystem.create_dir(folder, recursive=True)
         target = f"{folder}/tile_{tr}_{tc}.tif"
         with filesystem.open_output_stream(target) as f:
             f.write(blob)
-        return pd.DataFrame({"level": [level], "factor": [factor], "tile_row": [tr], "tile_col": [tc],
+        return pd.DataFrame({**{group: [k] for k in own}, "level": [level], "factor": [factor], "tile_row": [tr], "tile_col": [tc],
                              "width": [w], "height": [h], "n_valid": [int(np.isfinite(data).sum())],
                              "path": [target], "bytes": [len(blob)]})
     return write
 
 
-def export_tiles(cells: DataFrame, grid: Grid, path: str, value: str = "elevation",
-                 tile: int = TILE_SIZE, factors=OVERVIEW_FACTORS) -> DataFrame:
-    """Write the band and its overviews as GeoTIFF tiles under ``path``; return the manifest."""
+def export_tiles(cells: DataFrame, grid: Grid, path: str, value: str = "elevation", tile: int = TILE_SIZE,
+                 factors=OVERVIEW_FACTORS, group: str | None = None, nodata: float = NODATA) -> DataFrame:
+    """Write the band and its overviews as GeoTIFF tiles under ``path``; return the manifest.
+
+    With ``group``, a column of integers, each of its values is a raster of its own in the
+    folder ``<group>=<value>``.
+    """
     ship_package(cells.sparkSession)
     epsg = int(grid.crs.split(":")[1]) if grid.crs.upper().startswith("EPSG:") else 4326
-    base = cells.select(F.lit(0).alias("level"), F.col("row").alias("r"), F.col("col").alias("c"),
-                        F.col(value).cast("double").alias("value"))
-    ovr = overviews(cells, factors, value).select(
-        F.log2("factor").cast("int").alias("level"), F.col("block_row").alias("r"),
-        F.col("block_col").alias("c"), "value")
-    levels = base.unionByName(ovr)
+    keys = [group] if group else []
+    levels = cells.select(*keys, F.lit(0).alias("level"), F.col("row").alias("r"), F.col("col").alias("c"),
+                          F.col(value).cast("double").alias("value"))
+    if factors:
+        levels = levels.unionByName(overviews(cells, factors, value, keys).select(
+            *keys, F.log2("factor").cast("int").alias("level"), F.col("block_row").alias("r"),
+            F.col("block_col").alias("c"), "value"))
     keyed = levels.withColumn("tr", F.floor(F.col("r") / tile).cast("int")) \
         .withColumn("tc", F.floor(F.col("c") / tile).cast("int"))
-    return keyed.groupBy("level", "tr", "tc").applyInPandas(_tile_writer(path, grid, tile, epsg),
-                                                            MANIFEST_SCHEMA)
+    schema = f"{group} BIGINT, {MANIFEST_SCHEMA}" if group else MANIFEST_SCHEMA
+    return keyed.groupBy(*keys, "level", "tr", "tc").applyInPandas(
+        _tile_writer(path, grid, tile, epsg, nodata, group), schema)
