@@ -246,3 +246,60 @@ def resolve_flats(filled: DataFrame, grid: Grid, epsilon: float = 1e-5,
                 F.when(F.col("flat"), F.col("fd")).otherwise(F.lit(0)).cast("long").alias("flat_distance"))
     return out.withColumn("resolved_elevation",
                           F.col(value) + F.lit(epsilon) * F.coalesce(F.col("flat_distance"), F.lit(0)))
+
+
+def drain_flats(filled: DataFrame, directions: DataFrame, grid: Grid, value: str = "filled_elevation") -> DataFrame:
+    """``directions`` with flat cells led out of their flat: to the neighbour with the fewest steps left.
+
+    A flat cell has direction 0 but is no outlet. Ties go to the first neighbour in the order of ``D8``.
+    """
+    steps = cut_lineage(resolve_flats(filled.where(F.col(value).isNotNull()), grid, value=value)
+                        .select("row", "col", F.col(value).alias("w"), F.col("flat_distance").alias("d")))
+    ways = F.array(*[F.struct(F.lit(i).alias("order"), F.lit(code).alias("code"), F.lit(dr).alias("dr"), F.lit(dc).alias("dc"))
+                     for i, (_, dr, dc, code) in enumerate(D8)])
+    near = (steps.where("d > 0").select(F.col("row").alias("r"), F.col("col").alias("c"), "w", F.explode(ways).alias("way"))
+            .select("r", "c", "w", "way", (F.col("r") + F.col("way.dr")).alias("row"), (F.col("c") + F.col("way.dc")).alias("col")))
+    out = (near.join(steps, ["row", "col", "w"]).groupBy("r", "c")
+           .agg(F.min(F.struct("d", "way.order", "way.code", "row", "col")).alias("to"))
+           .select(F.col("r").alias("row"), F.col("c").alias("col"), "to"))
+    return directions.join(out, ["row", "col"], "left").select(
+        "row", "col", *(F.when(F.col("direction") != 0, F.col(old)).otherwise(F.coalesce(F.col(f"to.{new}"), F.col(old)))
+                        .cast("int").alias(old) for old, new in (("direction", "code"), ("to_row", "row"), ("to_col", "col"))))
+
+
+def accumulate(directions: DataFrame, amounts: DataFrame, key: str) -> DataFrame:
+    """Sum ``amount`` down the flow, per value of ``key``: ``row``, ``col``, ``key``, ``amount`` of all cells above, own included.
+
+    Cells without any amount of a key have no row for it. Amounts outside ``directions`` are
+    left out. Each round doubles the steps that amounts have travelled.
+    """
+    at = ["row", "col"]
+    sums = cut_lineage(amounts.join(directions.select(*at), at).groupBy(*at, key).agg(F.sum("amount").alias("amount")))
+    jumps = cut_lineage(directions.where("to_row IS NOT NULL").select(*at, "to_row", "to_col"))
+    while not jumps.isEmpty():
+        moved = sums.join(jumps, at).select(F.col("to_row").alias("row"), F.col("to_col").alias("col"), key, "amount")
+        sums = cut_lineage(sums.union(moved).groupBy(*at, key).agg(F.sum("amount").alias("amount")))
+        onward = jumps.select(F.col("row").alias("to_row"), F.col("col").alias("to_col"),
+                              F.col("to_row").alias("next_row"), F.col("to_col").alias("next_col"))
+        jumps = cut_lineage(jumps.join(onward, ["to_row", "to_col"])
+                            .select(*at, F.col("next_row").alias("to_row"), F.col("next_col").alias("to_col")))
+    return sums
+
+
+def upstream_burn(burned: DataFrame, directions: DataFrame, members: DataFrame, cell_km2: float) -> DataFrame:
+    """Burned land above each basin's outlet, per fire.
+
+    ``burned`` has a row (``fire_id``, ``row``, ``col`` of the elevation grid) per burned cell,
+    ``members`` the cells (``huc12``, ``r``, ``c``) that each basin touches. A basin's outlet is
+    its cell with the most cells above, ties by least row, then column.
+    """
+    every = directions.select(F.lit(None).cast("bigint").alias("fire_id"), "row", "col", F.lit(1).cast("bigint").alias("amount"))
+    cells = every.union(burned.groupBy("fire_id", "row", "col").agg(F.count("*").alias("amount")))
+    above = accumulate(directions, cells, "fire_id")
+    counts = above.where("fire_id IS NULL").select(F.col("row").alias("r"), F.col("col").alias("c"), "amount")
+    best = F.max(F.struct("amount", (-F.col("r")).alias("r"), (-F.col("c")).alias("c"))).alias("o")
+    outlets = (members.join(counts, ["r", "c"]).groupBy("huc12").agg(best)
+               .select("huc12", (-F.col("o.r")).alias("row"), (-F.col("o.c")).alias("col"), F.col("o.amount").alias("upstream_cells")))
+    return (outlets.join(above.where("fire_id IS NOT NULL"), ["row", "col"])
+            .select("fire_id", "huc12", F.col("row").alias("outlet_row"), F.col("col").alias("outlet_col"), "upstream_cells",
+                    F.col("amount").alias("burned_cells"), (F.col("amount") * F.lit(cell_km2)).alias("burned_km2")))

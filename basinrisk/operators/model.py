@@ -9,6 +9,7 @@ three calibrated scores. Fits run on MLlib over a persisted DataFrame.
 from __future__ import annotations
 
 import json
+import uuid
 import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from basinrisk.operators import metrics as M
 from basinrisk.operators.ordering import row_index
-from basinrisk.session import cut_lineage
+from basinrisk.session import checkpoint_dir
+from basinrisk.sources import read_if_there
 
 # Model features, in model order.
 MODEL_FEATURES = ("pct_high_severity", "mean_dnbr", "slope_p90", "slope_p75", "slope_mean",
@@ -314,20 +316,35 @@ def _round4(col):
     return round_half_even(col, 4)
 
 
-def spatial_cv(rows: DataFrame, group=None, params: ForestParams | None = None) -> tuple[DataFrame, DataFrame]:
+def held_out_schema(rows: DataFrame) -> str:
+    """Columns of held-out predictions: the keys as in ``rows``, label ``y``, probability ``p``."""
+    keys = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in KEYS)
+    return f"{keys}, y INT, p DOUBLE, fold INT"
+
+
+def spatial_cv(rows: DataFrame, group=None, params: ForestParams | None = None,
+               path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Leave one group out; pool the held-out probabilities; score them once.
 
     ``group`` is a column expression (default: each row its own group).
     Returns (metrics row, pooled predictions). Each fold refits and
     recalibrates a full model; the list of groups is small metadata.
+
+    Each fold's predictions are written when it ends, to ``path`` or a new folder
+    under the shared checkpoint folder. A run with the ``path`` of a stopped one over
+    the same rows skips the groups that are done.
     """
     params = params or ForestParams()
     g = group if group is not None else F.concat_ws("|", F.col("fire_id").cast("string"), F.col("huc12"))
     data = rows.withColumn("_group", g).persist()
+    spark = rows.sparkSession
+    path = (path or f"{checkpoint_dir(spark).rstrip('/')}/held-out-{uuid.uuid4().hex}").rstrip("/")
+    done = {r[0] for r in read_if_there(spark, f"{path}/_done", "fold INT").collect()}
     try:
         groups = [r[0] for r in data.select("_group").distinct().orderBy("_group").collect()]
-        pooled = None
-        for name in groups:
+        for fold, name in enumerate(groups):
+            if fold in done:
+                continue
             try:
                 model = DebrisFlowModel(params).fit(data.where(F.col("_group") != name).drop("_group"),
                                                     importances=False)
@@ -335,9 +352,9 @@ def spatial_cv(rows: DataFrame, group=None, params: ForestParams | None = None)
                 raise ValueError(f"cannot fit the model without group {name!r}: {err}") from err
             held = model.predict_proba(data.where(F.col("_group") == name)) \
                 .select(*KEYS, F.col("debris_flow").alias("y"), F.col("debris_flow_prob").alias("p"))
-            pooled = held if pooled is None else pooled.unionByName(held)
-        # Materialise the pooled predictions in the shared checkpoint folder.
-        pairs = cut_lineage(pooled)
+            held.write.mode("overwrite").parquet(f"{path}/fold={fold}")
+            spark.createDataFrame([(fold,)], "fold INT").write.mode("append").parquet(f"{path}/_done")
+        pairs = read_if_there(spark, path, held_out_schema(rows)).drop("fold")
     finally:
         data.unpersist()
     metrics = M.auc_roc(pairs).select(_round4(F.col("auc_roc")).alias("auc_roc")) \

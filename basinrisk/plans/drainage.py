@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basinrisk.functions.severity import severity_code
 from basinrisk.operators import drainage as D
 from basinrisk.operators.terrain import fill_pits
 from basinrisk.plans.workspace import Workspace
+from basinrisk.session import cut_lineage
 
 
 def filled_surface(ws: Workspace, tile: int = 256) -> DataFrame:
@@ -34,3 +37,14 @@ def directions(spark: SparkSession, data_dir: str) -> DataFrame:
 def accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of cells draining through every DEM cell."""
     return D.flow_accumulation(directions(spark, data_dir))
+
+
+def upstream_burn_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much severely burned land of each fire drains through each basin's outlet."""
+    ws = Workspace(spark, data_dir)
+    burn, dem = ws.grids["burn"], ws.grids["dem"]
+    filled = cut_lineage(filled_surface(ws))
+    directions = cut_lineage(D.drain_flats(filled, D.flow_direction(filled, dem), dem))
+    burned = ws.burn.where(severity_code(F.col("dnbr")).isin(3, 4)).select(
+        "fire_id", dem.row_of(burn.centre_y(F.col("row"))).alias("row"), dem.col_of(burn.centre_x(F.col("col"))).alias("col"))
+    return D.upstream_burn(burned, directions, ws.members("dem"), burn.cell_area_km2())

@@ -2,21 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from basinrisk.plans.workspace import FEATURE_COLUMNS, Workspace
 from basinrisk.session import cut_lineage, output_dir
-
-
-def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table, empty if ``path`` doesn't exist; any other error is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+from basinrisk.sources import read_if_there
 
 
 def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from basinrisk.grid import Grid
-from basinrisk.operators.drainage import fill_depressions, flow_accumulation, flow_direction
+from basinrisk.operators.drainage import (D8, drain_flats, fill_depressions, flow_accumulation, flow_direction,
+                                          upstream_burn)
 
 N_ROWS, N_COLS = 13, 11
 GRID = Grid("dem", "EPSG:5070", 0.0, N_ROWS * 30.0, 30.0, 30.0, N_ROWS, N_COLS)
@@ -98,3 +99,59 @@ def test_direction_codes(spark):
     # lowest ground is to the north-west; the steepest drop from the centre is north
     assert d[(1, 1)]["direction"] == 64 and (d[(1, 1)]["to_row"], d[(1, 1)]["to_col"]) == (0, 1)
     assert d[(0, 0)]["direction"] == 0 and d[(0, 0)]["to_row"] is None
+
+
+def _brute_paths(filled, directions):
+    """Each cell's way to its outlet, flats crossed by the fewest steps; plain search over all cells."""
+    to = {}
+    for (r, c), d in directions.items():
+        edge = r in (0, N_ROWS - 1) or c in (0, N_COLS - 1) or any((r + i, c + j) not in directions for _, i, j, _ in D8)
+        if d:
+            to[r, c] = next((r + i, c + j) for _, i, j, code in D8 if code == d)
+        elif edge:
+            to[r, c] = None
+    steps = dict.fromkeys(to, 0)
+    flats = set(directions) - set(to)
+    while flats:
+        found = {}
+        for r, c in flats:
+            near = [(steps[r + i, c + j], k) for k, (_, i, j, _) in enumerate(D8)
+                    if (r + i, c + j) in steps and filled[r + i, c + j] == filled[r, c]]
+            if near:
+                found[r, c] = min(near)
+        for (r, c), (n, k) in found.items():
+            steps[r, c], to[r, c] = n + 1, (r + D8[k][1], c + D8[k][2])
+        flats -= set(found)
+    return to
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_upstream_burn_equals_following_every_path(spark, seed):
+    # whole metres and a lake in the middle give many flats
+    z = [[None if v is None else float(round(v / 6)) for v in row] for row in _dem(seed)]
+    for r in range(4, 10):
+        for c in range(3, 8):
+            z[r][c] = 5.0
+    filled = fill_depressions(_frame(spark, z), GRID, tile=5).checkpoint()
+    directions = flow_direction(filled, GRID).checkpoint()
+    level = {(r.row, r.col): r.filled_elevation for r in filled.collect() if r.filled_elevation is not None}
+    to = _brute_paths(level, {(r.row, r.col): r.direction for r in directions.collect()})
+    rnd = random.Random(seed)
+    burned = [(rnd.choice((7, 8)), rnd.randrange(N_ROWS), rnd.randrange(N_COLS)) for _ in range(80)]
+    members = [(str(k), rnd.randrange(N_ROWS), rnd.randrange(N_COLS)) for k in range(9) for _ in range(4)]
+    cells, fires = dict.fromkeys(to, 0), {}
+    for start in [(None, *at) for at in to] + [b for b in burned if b[1:] in to]:
+        at = start[1:]
+        while at is not None:
+            cells[at] += start[0] is None
+            if start[0] is not None:
+                fires[start[0], at] = fires.get((start[0], at), 0) + 1
+            at = to[at]
+    want = set()
+    for k in {m[0] for m in members}:
+        outlet = min((-cells[r, c], r, c) for h, r, c in members if h == k and (r, c) in cells)
+        want |= {(f, k, *outlet[1:], -outlet[0], n, 2.0 * n) for (f, at), n in fires.items() if at == outlet[1:]}
+    found = upstream_burn(spark.createDataFrame(burned, "fire_id bigint, row int, col int"),
+                          drain_flats(filled, directions, GRID).checkpoint(),
+                          spark.createDataFrame(members, "huc12 string, r int, c int"), 2.0)
+    assert want and {tuple(r) for r in found.collect()} == want
