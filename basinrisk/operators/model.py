@@ -323,7 +323,7 @@ def held_out_schema(rows: DataFrame) -> str:
 
 
 def spatial_cv(rows: DataFrame, group=None, params: ForestParams | None = None,
-               path: str | None = None) -> tuple[DataFrame, DataFrame]:
+               path: str | None = None, at_once: int = 4) -> tuple[DataFrame, DataFrame]:
     """Leave one group out; pool the held-out probabilities; score them once.
 
     ``group`` is a column expression (default: each row its own group).
@@ -332,7 +332,8 @@ def spatial_cv(rows: DataFrame, group=None, params: ForestParams | None = None,
 
     Each fold's predictions are written when it ends, to ``path`` or a new folder
     under the shared checkpoint folder. A run with the ``path`` of a stopped one over
-    the same rows skips the groups that are done.
+    the same rows skips the groups that are done. ``at_once`` groups are fitted side by
+    side, since a fit consists of many short jobs.
     """
     params = params or ForestParams()
     g = group if group is not None else F.concat_ws("|", F.col("fire_id").cast("string"), F.col("huc12"))
@@ -342,18 +343,24 @@ def spatial_cv(rows: DataFrame, group=None, params: ForestParams | None = None,
     done = {r[0] for r in read_if_there(spark, f"{path}/_done", "fold INT").collect()}
     try:
         groups = [r[0] for r in data.select("_group").distinct().orderBy("_group").collect()]
-        for fold, name in enumerate(groups):
-            if fold in done:
-                continue
+
+        def held_out(fold: int) -> DataFrame:
+            name = groups[fold]
             try:
                 model = DebrisFlowModel(params).fit(data.where(F.col("_group") != name).drop("_group"),
                                                     importances=False)
             except ValueError as err:
                 raise ValueError(f"cannot fit the model without group {name!r}: {err}") from err
-            held = model.predict_proba(data.where(F.col("_group") == name)) \
+            return model.predict_proba(data.where(F.col("_group") == name)) \
                 .select(*KEYS, F.col("debris_flow").alias("y"), F.col("debris_flow_prob").alias("p"))
-            held.write.mode("overwrite").parquet(f"{path}/fold={fold}")
-            spark.createDataFrame([(fold,)], "fold INT").write.mode("append").parquet(f"{path}/_done")
+
+        todo = [fold for fold in range(len(groups)) if fold not in done]
+        with ThreadPoolExecutor(max_workers=at_once) as pool:
+            for first in range(0, len(todo), at_once):
+                part = todo[first:first + at_once]
+                for fold, held in zip(part, pool.map(held_out, part)):
+                    held.write.mode("overwrite").parquet(f"{path}/fold={fold}")
+                    spark.createDataFrame([(fold,)], "fold INT").write.mode("append").parquet(f"{path}/_done")
         pairs = read_if_there(spark, path, held_out_schema(rows)).drop("fold")
     finally:
         data.unpersist()

@@ -8,6 +8,7 @@ import pytest
 
 from basinrisk.functions.geometry import encode_polygon_wkb
 from basinrisk.grid import Grid
+from basinrisk.plans.assessment import hazard_raster
 from basinrisk.plans.ingest import ingest_basin_files, ingest_raster_tiles
 from basinrisk.sinks.tiles import encode_geotiff, export_tiles
 from basinrisk.sources.geojson import polygon_wkb
@@ -40,6 +41,18 @@ def test_overviews_of_each_raster_hold_block_means(spark, cells, tmp_path):
     assert place == (-120.0, 40.0, 0.5, 0.5) and values[0, 0] == nodata
 
 
+def test_hazard_raster_holds_the_largest_score_of_each_cell(spark, tmp_path):
+    hazard = spark.createDataFrame([(1, "a", 40.25), (1, "b", 70.5), (2, "a", 10.0), (2, "b", None), (1, "c", None)],
+                                   "fire_id bigint, huc12 string, hazard_score double")
+    members = spark.createDataFrame([("a", 0, 0), ("a", 0, 1), ("b", 0, 1), ("c", 5, 5)], "huc12 string, r int, c int")
+    want = {(1, 0, 0): 40.25, (1, 0, 1): 70.5, (2, 0, 0): 10.0, (2, 0, 1): 10.0}
+    cells = hazard_raster(hazard, members, GRID, str(tmp_path))
+    assert {(r.fire_id, r.row, r.col): r.hazard_score for r in cells.collect()} == want
+    written = read_tiles(spark, f"{tmp_path}/fire_id=1/level=0", GRID)
+    assert {(1, r.row, r.col): r.value for r in written.collect()} == {k: v for k, v in want.items() if k[0] == 1}
+    assert {r.factor for r in spark.read.parquet(f"{tmp_path}/_manifest").collect()} == {1, 2, 4, 8, 16, 32}
+
+
 def test_other_files_are_rejected_with_a_reason(spark, tmp_path):
     good = encode_geotiff(np.array([[1.0, np.nan]]), -120.0, 40.0, 0.25, 0.25, compress=False)
     two_bands = good.replace(struct.pack("<HHIHH", 277, 3, 1, 1, 0), struct.pack("<HHIHH", 277, 3, 1, 2, 0))
