@@ -6,10 +6,13 @@
   towards the exact spill level, so the result does not depend on the tile
   size, and the number of rounds grows with the tiles a depression spans,
   not with the number of cells.
-* Flow accumulation uses pointer doubling: each round adds every cell's
-  count to the cell 2^k steps downstream and doubles the jump, so it ends in
-  log2(longest path) rounds. Each round is written to the shared checkpoint
-  folder, which keeps the lineage short and survives lost executors.
+* Accumulation contracts tiles: each tile reduces its ways to links between
+  border cells, only these are summed across tiles (by pointer doubling, in
+  log2(tiles on the longest way) rounds), and then each tile sums its own cells
+  once, with what flows in. Rounds are written to the shared checkpoint folder,
+  which keeps the lineage short and survives lost executors.
+* Distances across flats are searched inside each tile and exchanged at its
+  border, in as many rounds as a flat spans tiles.
 """
 
 from __future__ import annotations
@@ -164,40 +167,51 @@ def flow_direction(surface: DataFrame, grid: Grid, value: str = "filled_elevatio
                       (F.col("col") + F.col("b.dc")).cast("int").alias("to_col"))
 
 
-def flow_accumulation(directions: DataFrame) -> DataFrame:
-    """Cells draining through each cell, itself included (pointer doubling).
+def flow_accumulation(directions: DataFrame, tile: int = 256) -> DataFrame:
+    """Cells draining through each cell, itself included."""
+    ones = directions.select("row", "col", F.lit("cells").alias("of"), F.lit(1).cast("bigint").alias("amount"))
+    return accumulate(directions, ones, "of", tile).select("row", "col", F.col("amount").alias("accumulation"))
 
-    A cell whose pointer has reached an outlet has none left and joins no more.
-    """
-    state = directions.select("row", "col", F.lit(1).cast("long").alias("acc"),
-                              F.col("to_row").alias("jr"), F.col("to_col").alias("jc"))
-    state = cut_lineage(state)
-    while state.where(F.col("jr").isNotNull()).limit(1).count() > 0:
-        target = state.select(F.col("row").alias("jr"), F.col("col").alias("jc"),
-                              F.col("jr").alias("njr"), F.col("jc").alias("njc"))
-        active = state.where(F.col("jr").isNotNull())
-        sends = active.groupBy("jr", "jc").agg(F.sum("acc").alias("add"))
-        moved = active.join(target, ["jr", "jc"], "left").select(
-            "row", "col", "acc", F.col("njr").alias("jr"), F.col("njc").alias("jc"))
-        nxt = moved.union(state.where(F.col("jr").isNull())) \
-            .join(sends.select(F.col("jr").alias("row"), F.col("jc").alias("col"), "add"),
-                  ["row", "col"], "left") \
-            .select("row", "col", (F.col("acc") + F.coalesce(F.col("add"), F.lit(0))).alias("acc"),
-                    "jr", "jc")
-        state = cut_lineage(nxt)
-    return state.select("row", "col", F.col("acc").alias("accumulation"))
+
+def _spread_tile(tile: int):
+    """Steps to the way out of each flat cell of a tile, given those of its halo."""
+
+    def solve(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        r0, c0 = int(key[0]) * tile - 1, int(key[1]) * tile - 1
+        # one more ring of absent cells, so that shifted views stay inside
+        level = np.full((tile + 4, tile + 4), np.nan)
+        steps = np.full(level.shape, np.inf)
+        own = pdf["own"].to_numpy(dtype=bool)
+        rr, cc = pdf["row"].to_numpy() - r0 + 1, pdf["col"].to_numpy() - c0 + 1
+        level[rr, cc] = pdf["z"]
+        old = pdf["wf"].to_numpy(dtype=float)
+        steps[rr, cc] = np.where(np.isnan(old), np.inf, old)
+        rr, cc, old = rr[own], cc[own], old[own]
+        near = [(i, j) for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j]
+        same = [level[rr + i, cc + j] == level[rr, cc] for i, j in near]
+        while True:
+            now = steps[rr, cc]
+            new = now
+            for (i, j), equal in zip(near, same, strict=True):
+                new = np.minimum(new, np.where(equal, steps[rr + i, cc + j] + 1, np.inf))
+            if (new == now).all():
+                break
+            steps[rr, cc] = new
+        return pd.DataFrame({"row": (rr + r0 - 1).astype("int32"), "col": (cc + c0 - 1).astype("int32"), "z": level[rr, cc],
+                             "wf": np.where(np.isinf(new), np.nan, new), "changed": new < np.where(np.isnan(old), np.inf, old)})
+    return solve
 
 
 def resolve_flats(filled: DataFrame, grid: Grid, epsilon: float = 1e-5,
-                  value: str = "filled_elevation") -> DataFrame:
+                  value: str = "filled_elevation", tile: int = 256) -> DataFrame:
     """Add a small gradient across flats so that flat cells drain.
 
     A flat cell has no lower neighbour and is not an outlet. Its distance is
     the number of steps, through cells of the same level, to a cell that
     already drains (or is an outlet); the resolved surface adds
-    ``epsilon × distance``. Distances are found by repeated neighbour
-    minimum over flat cells only, until nothing changes.
+    ``epsilon × distance``. Only tiles that hold flats are searched.
     """
+    ship_package(filled.sparkSession)
     nb = neighbourhood(filled.select("row", "col", value), grid, value=value, reflect=False)
     others = [n for n, _, _ in NEIGHBOURS if n != "c"]
     lower = None
@@ -224,24 +238,13 @@ def resolve_flats(filled: DataFrame, grid: Grid, epsilon: float = 1e-5,
     ring = flats.select("w", F.explode(offsets).alias("o"), "row", "col") \
         .select((F.col("row") + F.col("o.dr")).alias("row"), (F.col("col") + F.col("o.dc")).alias("col"), "w")
     part = dist.join(ring.union(flats).distinct(), ["row", "col", "w"], "left_semi")
-    part = cut_lineage(part)
+    part = part.select("row", "col", F.col("w").alias("z"), F.col("d").cast("double").alias("wf"))
     while True:
-        spread = part.where(F.col("d").isNotNull()).select(
-            "w", "d", F.explode(offsets).alias("o"), "row", "col") \
-            .select((F.col("row") + F.col("o.dr")).alias("row"), (F.col("col") + F.col("o.dc")).alias("col"),
-                    "w", (F.col("d") + 1).alias("cand"))
-        best = spread.groupBy("row", "col", "w").agg(F.min("cand").alias("cand"))
-        nxt = part.join(best, ["row", "col", "w"], "left").select(
-            "row", "col", "w", "flat",
-            F.when(F.col("flat"), F.least(F.col("d"), F.col("cand"))).otherwise(F.col("d")).alias("d"),
-            (F.col("flat") & F.col("cand").isNotNull() &
-             (F.col("d").isNull() | (F.col("cand") < F.col("d")))).alias("chg"))
-        nxt = cut_lineage(nxt)
-        changed = nxt.where("chg").count()
-        part = nxt.drop("chg")
-        if changed == 0:
+        found = cut_lineage(_halo(part, tile).groupBy("ttr", "ttc").applyInPandas(_spread_tile(tile), _STATE_SCHEMA))
+        part = found.drop("changed")
+        if found.where("changed").isEmpty():
             break
-    out = dist.join(part.select("row", "col", F.col("d").alias("fd")), ["row", "col"], "left") \
+    out = dist.join(part.select("row", "col", F.col("wf").alias("fd")), ["row", "col"], "left") \
         .select("row", "col", F.col("w").alias(value),
                 F.when(F.col("flat"), F.col("fd")).otherwise(F.lit(0)).cast("long").alias("flat_distance"))
     return out.withColumn("resolved_elevation",
@@ -267,18 +270,65 @@ def drain_flats(filled: DataFrame, directions: DataFrame, grid: Grid, value: str
                         .cast("int").alias(old) for old, new in (("direction", "code"), ("to_row", "row"), ("to_col", "col"))))
 
 
-def accumulate(directions: DataFrame, amounts: DataFrame, key: str) -> DataFrame:
-    """Sum ``amount`` down the flow, per value of ``key``: ``row``, ``col``, ``key``, ``amount`` of all cells above, own included.
+def _ways(cells: pd.DataFrame, key: tuple, tile: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of a tile's places in ``cells`` (-1: absent), and of each cell's next one (their number: none in the tile)."""
+    n = len(cells)
+    at = np.full(tile * tile, -1)
+    at[(cells["row"] % tile * tile + cells["col"] % tile).to_numpy()] = np.arange(n)
+    row, col = cells["to_row"].to_numpy(), cells["to_col"].to_numpy()
+    stays = (row >= 0) & (row // tile == key[0]) & (col // tile == key[1])
+    onward = np.where(stays, at[row % tile * tile + col % tile], -1)
+    return at, np.where(onward < 0, n, onward)
+
+
+def _border_links(tile: int):
+    """For each border cell of a tile whose way leaves it: the last cell in the tile and the first one outside."""
+
+    def solve(key, cells: pd.DataFrame) -> pd.DataFrame:
+        _, onward = _ways(cells, key, tile)
+        last = np.where(onward == len(cells), np.arange(len(cells)), onward)
+        while (last != last[last]).any():
+            last = last[last]
+        row, col = cells["row"].to_numpy() % tile, cells["col"].to_numpy() % tile
+        ends = cells.iloc[last].reset_index(drop=True)
+        links = pd.DataFrame({"row": cells["row"], "col": cells["col"], "last_row": ends["row"], "last_col": ends["col"],
+                              "to_row": ends["to_row"], "to_col": ends["to_col"]})
+        return links[np.isin(row, (0, tile - 1)) | np.isin(col, (0, tile - 1))].query("to_row >= 0")
+    return solve
 
-    Cells without any amount of a key have no row for it. Amounts outside ``directions`` are
-    left out. Each round doubles the steps that amounts have travelled.
-    """
+
+def _tile_sums(tile: int, leaving: bool):
+    """Sum amounts down the ways inside a tile; with ``leaving`` only for cells whose next one lies outside."""
+
+    def solve(key, cells: pd.DataFrame, amounts: pd.DataFrame) -> pd.DataFrame:
+        at, onward = _ways(cells, key, tile)
+        n = len(cells)
+        shown = (onward == n) & (cells["to_row"].to_numpy() >= 0) if leaving else np.ones(n, bool)
+        place = at[(amounts["row"] % tile * tile + amounts["col"] % tile).to_numpy()]
+        found = [pd.DataFrame({"row": cells["row"][:0], "col": cells["col"][:0], "of": amounts["of"][:0], "amount": amounts["amount"][:0]})]
+        for of, part in amounts.assign(place=place)[place >= 0].groupby("of", dropna=False):
+            sums = np.zeros(n + 1, part["amount"].dtype)
+            np.add.at(sums, part["place"].to_numpy(), part["amount"].to_numpy())
+            jump = np.append(onward, n)
+            while (jump < n).any():  # each round doubles the steps that amounts have travelled
+                add = np.zeros_like(sums)
+                np.add.at(add, jump, sums)
+                sums[:n] += add[:n]
+                jump = jump[jump]
+            rows = np.flatnonzero(shown & (sums[:n] != 0))
+            found.append(pd.DataFrame({"row": cells["row"].to_numpy()[rows], "col": cells["col"].to_numpy()[rows],
+                                       "of": of if isinstance(of, str) else None, "amount": sums[rows]}))
+        return pd.concat([f for f in found if len(f)] or found[:1])
+    return solve
+
+
+def _sum_along(links: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Sum ``amount`` along links between cells; each round doubles the links that amounts have travelled."""
     at = ["row", "col"]
-    sums = cut_lineage(amounts.join(directions.select(*at), at).groupBy(*at, key).agg(F.sum("amount").alias("amount")))
-    jumps = cut_lineage(directions.where("to_row IS NOT NULL").select(*at, "to_row", "to_col"))
+    sums, jumps = amounts, links
     while not jumps.isEmpty():
-        moved = sums.join(jumps, at).select(F.col("to_row").alias("row"), F.col("to_col").alias("col"), key, "amount")
-        sums = cut_lineage(sums.union(moved).groupBy(*at, key).agg(F.sum("amount").alias("amount")))
+        moved = sums.join(jumps, at).select(F.col("to_row").alias("row"), F.col("to_col").alias("col"), "of", "amount")
+        sums = cut_lineage(sums.union(moved).groupBy(*at, "of").agg(F.sum("amount").alias("amount")))
         onward = jumps.select(F.col("row").alias("to_row"), F.col("col").alias("to_col"),
                               F.col("to_row").alias("next_row"), F.col("to_col").alias("next_col"))
         jumps = cut_lineage(jumps.join(onward, ["to_row", "to_col"])
@@ -286,7 +336,37 @@ def accumulate(directions: DataFrame, amounts: DataFrame, key: str) -> DataFrame
     return sums
 
 
-def upstream_burn(burned: DataFrame, directions: DataFrame, members: DataFrame, cell_km2: float) -> DataFrame:
+def accumulate(directions: DataFrame, amounts: DataFrame, key: str, tile: int = 256) -> DataFrame:
+    """Sum ``amount`` down the flow, per value of ``key``: ``row``, ``col``, ``key``, ``amount`` of all cells above, own included.
+
+    Cells above which a key's amounts come to 0 have no row for it. Amounts outside ``directions`` are left out.
+    """
+    ship_package(directions.sparkSession)
+    at = ["row", "col"]
+    tiles = [F.floor(F.col(c) / tile).cast("int").alias(t) for c, t in (("row", "ttr"), ("col", "ttc"))]
+    # keys pass through tasks as text, since whole numbers with nulls would turn into floating-point ones
+    sums = cut_lineage(amounts.groupBy(*at, F.col(key).cast("string").alias("of")).agg(F.sum("amount").alias("amount")))
+    cells = cut_lineage(directions.select(*at, *[F.coalesce(c, F.lit(-1)).cast("int").alias(c) for c in ("to_row", "to_col")]))
+    schema = f"row int, col int, of string, amount {sums.schema['amount'].dataType.simpleString()}"
+
+    def within(part: DataFrame, leaving: bool) -> DataFrame:
+        own = part.select(*[F.col(c).alias(c) for c in part.columns])  # columns that ``cells`` doesn't share
+        return cells.groupBy(*tiles).cogroup(own.groupBy(*tiles)).applyInPandas(_tile_sums(tile, leaving), schema)
+
+    links = cut_lineage(cells.groupBy(*tiles).applyInPandas(
+        _border_links(tile), "row int, col int, last_row int, last_col int, to_row int, to_col int"))
+    exits = links.where("row = last_row AND col = last_col").select(*at, "to_row", "to_col")
+    if not exits.isEmpty():
+        after = links.select(F.col("row").alias("to_row"), F.col("col").alias("to_col"), "last_row", "last_col")
+        onward = cut_lineage(exits.join(after, ["to_row", "to_col"])
+                             .select(*at, F.col("last_row").alias("to_row"), F.col("last_col").alias("to_col")))
+        left = _sum_along(onward, cut_lineage(within(sums, True)))
+        sums = sums.union(left.join(exits, at).select(F.col("to_row").alias("row"), F.col("to_col").alias("col"), "of", "amount"))
+    return within(sums, False).select(*at, F.col("of").cast(amounts.schema[key].dataType).alias(key), "amount")
+
+
+def upstream_burn(burned: DataFrame, directions: DataFrame, members: DataFrame, cell_km2: float,
+                  tile: int = 256) -> DataFrame:
     """Burned land above each basin's outlet, per fire.
 
     ``burned`` has a row (``fire_id``, ``row``, ``col`` of the elevation grid) per burned cell,
@@ -295,7 +375,7 @@ def upstream_burn(burned: DataFrame, directions: DataFrame, members: DataFrame,
     """
     every = directions.select(F.lit(None).cast("bigint").alias("fire_id"), "row", "col", F.lit(1).cast("bigint").alias("amount"))
     cells = every.union(burned.groupBy("fire_id", "row", "col").agg(F.count("*").alias("amount")))
-    above = accumulate(directions, cells, "fire_id")
+    above = cut_lineage(accumulate(directions, cells, "fire_id", tile))
     counts = above.where("fire_id IS NULL").select(F.col("row").alias("r"), F.col("col").alias("c"), "amount")
     best = F.max(F.struct("amount", (-F.col("r")).alias("r"), (-F.col("c")).alias("c"))).alias("o")
     outlets = (members.join(counts, ["r", "c"]).groupBy("huc12").agg(best)

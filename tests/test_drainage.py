@@ -8,7 +8,7 @@ import pytest
 
 from basinrisk.grid import Grid
 from basinrisk.operators.drainage import (D8, drain_flats, fill_depressions, flow_accumulation, flow_direction,
-                                          upstream_burn)
+                                          resolve_flats, upstream_burn)
 
 N_ROWS, N_COLS = 13, 11
 GRID = Grid("dem", "EPSG:5070", 0.0, N_ROWS * 30.0, 30.0, 30.0, N_ROWS, N_COLS)
@@ -74,11 +74,12 @@ def test_fill_matches_brute_force_for_any_tile(spark, tile):
             assert row["depth"] >= 0
 
 
-def test_accumulation_laws(spark):
+@pytest.mark.parametrize("tile", [1, 4, 64])
+def test_accumulation_laws(spark, tile):
     z = _dem()
     filled = fill_depressions(_frame(spark, z), GRID, tile=4)
     dirs = flow_direction(filled, GRID)
-    acc = {(r["row"], r["col"]): r["accumulation"] for r in flow_accumulation(dirs).collect()}
+    acc = {(r["row"], r["col"]): r["accumulation"] for r in flow_accumulation(dirs, tile).collect()}
     d = {(r["row"], r["col"]): r for r in dirs.collect()}
     n = len(d)
     assert sum(acc[k] for k, r in d.items() if r["direction"] == 0) == n
@@ -101,6 +102,26 @@ def test_direction_codes(spark):
     assert d[(0, 0)]["direction"] == 0 and d[(0, 0)]["to_row"] is None
 
 
+@pytest.mark.parametrize("tile", [2, 5, 64])
+def test_steps_across_a_winding_flat(spark, tile):
+    # a level channel that winds between walls; its only way out is the lower cell at its end
+    channel = [(1, c) for c in range(1, 10)] + [(2, 9), (3, 9)] + [(3, c) for c in range(8, 0, -1)] + [(4, 1), (5, 1), (5, 2)]
+    z = [[50.0] * N_COLS for _ in range(N_ROWS)]
+    for r, c in channel:
+        z[r][c] = 10.0
+    z[5][3] = 9.0
+    steps, front = {channel[-1]: 0}, [channel[-1]]
+    for r, c in front:
+        for _, i, j, _ in D8:
+            if (r + i, c + j) in channel and (r + i, c + j) not in steps:
+                steps[r + i, c + j] = steps[r, c] + 1
+                front.append((r + i, c + j))
+    drained = [k for k in channel if max(abs(k[0] - 5), abs(k[1] - 3)) <= 1]
+    found = resolve_flats(_frame(spark, z), GRID, value="elevation", tile=tile).collect()
+    got = {(r.row, r.col): r.flat_distance for r in found if r.elevation == 10.0}
+    assert drained == [channel[-1]] and got == steps
+
+
 def _brute_paths(filled, directions):
     """Each cell's way to its outlet, flats crossed by the fewest steps; plain search over all cells."""
     to = {}
@@ -153,5 +174,5 @@ def test_upstream_burn_equals_following_every_path(spark, seed):
         want |= {(f, k, *outlet[1:], -outlet[0], n, 2.0 * n) for (f, at), n in fires.items() if at == outlet[1:]}
     found = upstream_burn(spark.createDataFrame(burned, "fire_id bigint, row int, col int"),
                           drain_flats(filled, directions, GRID).checkpoint(),
-                          spark.createDataFrame(members, "huc12 string, r int, c int"), 2.0)
+                          spark.createDataFrame(members, "huc12 string, r int, c int"), 2.0, tile=3)
     assert want and {tuple(r) for r in found.collect()} == want
