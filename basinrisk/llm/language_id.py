@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinrisk.llm.words import small_batches, sums_by_text, word_batch
-from basinrisk.session import ship_package
+from basinrisk.session import cut_lineage, ship_package
 
 ORDER = 4
 DISCOUNT = 0.75
-#: The models learn from about this many documents of each language, of at most SAMPLE_CHARS characters.
+#: The models learn from about this many documents of each language, and fewer where these would hold more than
+#: about SAMPLE_CHARS characters, but never from fewer than about FEWEST_DOCS.
 SAMPLE_DOCS = 500
-SAMPLE_CHARS = 10_000
-#: A text is rejected if it costs more than this many times what the costliest learned text does.
+SAMPLE_CHARS = 5_000_000
+FEWEST_DOCS = 50
+#: A text is rejected if it costs more than this many times what the costliest text kept out of the fit does.
 SLACK = 1.25
+#: The same for languages with too few texts to keep some out, against the costliest text of any language.
+SLACK_UNTRIED = 2.0
 UNKNOWN = "und"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -158,23 +162,34 @@ class LanguageModel:
 def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id") -> LanguageModel | None:
     """Fit a model on a bounded sample of labelled documents; None if there are none.
 
-    A document is sampled by the hash of its id. Rejection limits follow from the
-    costs of the sampled texts in their own language.
+    A document is sampled whole, by the hash of its id, however long it is; repeated rows count as
+    often as they occur. A fifth of each language's sample stays out of the fit and sets the
+    language's rejection limit, unless the language has fewer than FEWEST_DOCS documents.
     """
-    usable = docs.where(F.col(lang_col).isNotNull() & F.length(text_col).between(1, SAMPLE_CHARS))
-    counts = {r[0]: r[1] for r in usable.groupBy(lang_col).count().collect()}
-    if not counts:
+    usable = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("hash")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
+    sizes = usable.groupBy("lang").agg(F.count("*"), F.sum(F.length("text").cast("bigint"))).collect()
+    if not sizes:
         return None
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])
-    draw = F.shiftrightunsigned(F.xxhash64(id_col), 11) / F.lit(float(1 << 53))
-    sample = usable.where(draw < share[F.col(lang_col)]).select(lang_col, text_col).toArrow()
-    texts = defaultdict(list)
-    for lang, text in zip(sample[0].to_pylist(), sample[1].to_pylist(), strict=True):
-        texts[lang].append(text)
-    model = LanguageModel.fit({lang: Counter(w.decode().lower() for t in found for w in t.encode().split())
-                               for lang, found in texts.items()})
-    model.limits = np.array([SLACK * model.costs(pa.array(texts[lang]))[0][:, i].max()
-                             for i, lang in enumerate(model.languages)])
+    share = {lang: min(1.0, SAMPLE_DOCS / n, max(SAMPLE_CHARS / chars, FEWEST_DOCS / n)) for lang, n, chars in sizes}
+    by_lang = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
+    draw = F.shiftrightunsigned("hash", 11) / F.lit(float(1 << 53))
+    tried = F.col("lang").isin([lang for lang, n, _ in sizes if n >= FEWEST_DOCS]) & (F.pmod("hash", F.lit(5)) == 0)
+    sample = cut_lineage(usable.where(draw < by_lang[F.col("lang")]).select("lang", "text", tried.alias("tried")))
+    counts = (sample.where("NOT tried").select("lang", F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("word"))
+              .where("word != ''").groupBy("lang", "word").count().toArrow())
+    words: dict[str, Counter[str]] = defaultdict(Counter)
+    for lang, word, n in zip(*(c.to_pylist() for c in counts.columns), strict=True):
+        words[lang][word.lower()] += n
+    if not words:
+        return None
+    model = LanguageModel.fit(words)
+    model.limits = np.full(len(model.languages), np.inf)
+    costs = (identify(sample, model).where("lang = lang_pred").groupBy("lang", "tried")
+             .agg(F.max("bits_per_char").alias("most")).collect())
+    known = {r.lang: SLACK * r.most for r in costs if r.tried}
+    untried = SLACK_UNTRIED * max((r.most for r in costs), default=np.inf)
+    model.limits = np.array([known.get(lang, untried) for lang in model.languages])
     return model
 
 
