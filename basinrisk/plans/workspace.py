@@ -22,7 +22,7 @@ from basinrisk.operators.rain import precip_basin_stats
 from basinrisk.operators.rasterize import basin_cells
 from basinrisk.operators.terrain import terrain
 from basinrisk.operators.terrain_stats import terrain_basin_stats
-from basinrisk.session import cut_lineage
+from basinrisk.session import broadcast_measured_tables, cut_lineage
 from basinrisk.sources import read_table
 from basinrisk.sources.basins import clean_basins
 from basinrisk.sources.burn import clean_burn_cells
@@ -41,6 +41,7 @@ class Workspace:
     """Clean tables and intermediates over ``<data_dir>/<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        broadcast_measured_tables(spark)
         self.spark = spark
         self.data_dir = data_dir
 

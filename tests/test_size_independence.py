@@ -11,6 +11,7 @@ from basinrisk.operators.metrics import auc_roc, roc_curve
 from basinrisk.operators.model import stratified_folds
 from basinrisk.operators.ordering import row_index
 from basinrisk.operators.rasterize import polygon_edges
+from basinrisk.session import broadcast_measured_tables
 from basinrisk.sinks.geoparquet import write_geoparquet
 from basinrisk.sources.rain import slice_time
 
@@ -75,3 +76,24 @@ def test_water_runs_diagonally_past_an_absent_cell(spark):
     cells = spark.createDataFrame([(0, 0, 1.0), (1, 0, 9.0), (1, 1, 9.5)], "row int, col int, filled_elevation double")
     found = {(r["row"], r["col"]): (r["to_row"], r["to_col"]) for r in flow_direction(cells, grid).collect()}
     assert found[(1, 1)] == (0, 0) and len(found) == 3
+
+
+def test_only_tables_measured_as_small_are_broadcast(spark):
+    limit, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    before = {key: spark.conf.get(key, None) for key in (limit, measured)}
+    try:
+        spark.conf.set(limit, "200kb")
+        spark.conf.unset(measured)
+        broadcast_measured_tables(spark)
+        broadcast_measured_tables(spark)  # a second call keeps the limit
+        assert spark.conf.get(measured) == "200kb"
+        rows = spark.range(50_000).withColumn("other", F.rand(1))
+        for last, broadcast in ((1, True), (50_000, False)):
+            cells = spark.range(2).select(F.explode(F.expr(f"sequence(0L, {last}L)")).alias("id")).distinct()
+            joined = rows.join(cells, "id")
+            joined.collect()
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert ("BroadcastHashJoin" in plan.split("Initial Plan")[0]) == broadcast
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
