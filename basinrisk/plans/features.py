@@ -25,7 +25,8 @@ def backfill_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     written before a stop is never appended to. After the write, marker rows record
     the group as done; a restart skips marked fires, and running again after
     completion changes nothing. A fire with no pairs leaves only its marker.
-    Terrain statistics, basin membership and curated rain are written once for all groups.
+    What all basins or all their cells are read for (terrain and burn statistics, membership,
+    curated rain) is written once for all groups, so more groups don't repeat that work.
     """
     base = out_dir.rstrip("/") if out_dir else output_dir(spark, "features_by_fire", data_dir)
     table, done_path = f"{base}/table", f"{base}/_done"
@@ -35,8 +36,10 @@ def backfill_features(spark: SparkSession, data_dir: str, out_dir: str | None =
         fire_ids = [r[0] for r in ws.raw("burn_cells").select("fire_id").distinct().orderBy("fire_id").collect()]
     pending = [f for f in fire_ids if f not in done]
     if pending:
-        ws.terrain_stats, ws.rain = cut_lineage(ws.terrain_stats), cut_lineage(ws.rain)
-        ws.members("burn"), ws.members("rain")
+        ws = ws.for_fires(pending)
+        for name in ("terrain_stats", "rain", "burn_pairs", "burn_stats"):
+            setattr(ws, name, cut_lineage(getattr(ws, name)))
+        ws.members("rain")
     for start in range(0, len(pending), fires_per_commit):
         group = pending[start:start + fires_per_commit]
         ws.for_fires(group).features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

@@ -48,9 +48,10 @@ class Workspace:
     def for_fires(self, fire_ids: list[int]) -> Workspace:
         """The same tables with the burn cells of some fires only; what doesn't depend on fires is shared."""
         part = copy(self)
-        for name in ("burn_pairs", "burn_stats", "precip_stats", "features", "feature_table"):
+        for name in ("precip_stats", "features", "feature_table"):
             part.__dict__.pop(name, None)
-        part.burn = self.burn.where(F.col("fire_id").isin(fire_ids))
+        for name in {"burn", "burn_pairs", "burn_stats"} & {"burn", *part.__dict__}:
+            part.__dict__[name] = getattr(self, name).where(F.col("fire_id").isin(fire_ids))
         return part
 
     def raw(self, name: str) -> DataFrame:
