@@ -5,14 +5,21 @@ row (partitioned by row, ordered by column) and then along each column. Each
 window partition is one grid row or column, so its size is bounded by the
 grid's width, never by the data volume. Neighbours are taken only when their
 index is adjacent, so a missing cell reads as NULL, never as a far cell.
+Ruggedness over wider windows is computed tile by tile.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrisk.grid import Grid
+from basinrisk.session import ship_package
+
+#: Rows and columns of a tile for windows wider than 3 × 3.
+TILE = 256
 
 # Positions of the 3 × 3 neighbourhood: column suffix, row offset, column offset.
 NEIGHBOURS = (("nw", -1, -1), ("n", -1, 0), ("ne", -1, 1), ("w", 0, -1), ("c", 0, 0),
@@ -92,32 +99,69 @@ def tri_expr(prefix: str = "z_") -> Column:
     return F.sqrt(total)
 
 
-def _reflect(i, n: int):
-    """Mirror an index into 0 … n − 1: −1 reads 0 and n reads n − 1."""
-    return F.when(i < 0, -i - 1).when(i >= n, F.lit(2 * n) - i - 1).otherwise(i)
+def _mirrored(i: np.ndarray, n: int) -> np.ndarray:
+    """Mirror indices into 0 … n − 1 once (−1 reads 0 and n reads n − 1); −1 where they still lie outside."""
+    i = np.where(i < 0, -i - 1, np.where(i >= n, 2 * n - i - 1, i))
+    return np.where((i >= 0) & (i < n), i, -1)
+
+
+def _tile_ruggedness(grid: Grid, window: int, tile: int):
+    """Ruggedness of a tile's own cells, given all cells within half a window of it."""
+    h = window // 2
+
+    def solve(key, cells: pd.DataFrame) -> pd.DataFrame:
+        r0, c0 = (int(k) * tile for k in key)
+        # The last row and column stay empty: index −1 reads a missing cell there.
+        z = np.full((tile + 2 * h + 1, tile + 2 * h + 1), np.nan)
+        z[cells["row"].to_numpy() - r0 + h, cells["col"].to_numpy() - c0 + h] = cells["z"].to_numpy(dtype=float)
+        own = cells[cells["own"]]
+        if own.empty:  # only cells around the tile are there
+            return own.drop(columns=["z", "own", "tr", "tc"]).assign(tri=0.0)
+        height, width = int(own["row"].max()) + 1 - r0, int(own["col"].max()) + 1 - c0
+
+        def places(first: int, size: int, n: int) -> np.ndarray:
+            at = _mirrored(np.arange(first - h, first + size + h), n)
+            return np.where(at < 0, -1, at - first + h)
+
+        near = z[np.ix_(places(r0, height, grid.n_rows), places(c0, width, grid.n_cols))]
+        centre = near[h:h + height, h:h + width]
+        total = np.zeros((height, width))
+        for dr in range(window):
+            for dc in range(window):
+                total += (near[dr:dr + height, dc:dc + width] - centre) ** 2
+        tri = np.sqrt(total)[own["row"].to_numpy() - r0, own["col"].to_numpy() - c0]
+        return own.drop(columns=["z", "own", "tr", "tc"]).assign(tri=tri)
+
+    return solve
 
 
-def ruggedness_window(dem: DataFrame, grid: Grid, window: int, value: str = "elevation") -> DataFrame:
-    """Ruggedness over an odd N × N window with mirrored borders.
+def cells_by_tile(cells: DataFrame, grid: Grid, halo: int, tile: int = TILE) -> DataFrame:
+    """Add ``tr``, ``tc``: each tile that needs the cell, and ``own``: whether the cell lies in it.
 
-    Each cell lists its N² (mirrored) window positions, which are
-    equi-joined to the DEM on cell keys and summed per cell; the expansion is
-    N² rows per cell, bounded by the window, not by the data.
+    A tile needs its own cells and those up to ``halo`` rows and columns around it.
+    """
+    def tiles(at: str, n: int) -> Column:
+        return F.explode(F.sequence(F.floor(F.greatest(F.col(at) - halo, F.lit(0)) / tile).cast("int"),
+                                    F.floor(F.least(F.col(at) + halo, F.lit(n - 1)) / tile).cast("int")))
+
+    return cells.withColumn("tr", tiles("row", grid.n_rows)).withColumn("tc", tiles("col", grid.n_cols)) \
+        .withColumn("own", (F.floor(F.col("row") / tile) == F.col("tr")) & (F.floor(F.col("col") / tile) == F.col("tc")))
+
+
+def ruggedness_window(dem: DataFrame, grid: Grid, window: int, value: str = "elevation",
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ruggedness over an odd N × N window with mirrored borders; ``keep`` names columns to carry along.
+
+    The grid is cut into tiles that also get the cells within half a window around them,
+    so nearly every cell is sent once, however wide the window.
     """
     if window % 2 == 0 or window < 1:
         raise ValueError("window must be odd")
-    h = window // 2
-    offsets = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc"))
-                        for dr in range(-h, h + 1) for dc in range(-h, h + 1)])
-    cells = dem.select("row", "col", F.col(value).alias("zc"))
-    spread = cells.select("row", "col", "zc", F.explode(offsets).alias("o")).select(
-        "row", "col", "zc", _reflect(F.col("row") + F.col("o.dr"), grid.n_rows).alias("sr"),
-        _reflect(F.col("col") + F.col("o.dc"), grid.n_cols).alias("sc"))
-    source = dem.select(F.col("row").alias("sr"), F.col("col").alias("sc"), F.col(value).alias("z"))
-    sums = spread.join(source, ["sr", "sc"], "left").groupBy("row", "col", "zc").agg(
-        F.count("z").alias("n"), F.sum((F.col("z") - F.col("zc")) ** 2).alias("ss"))
-    return sums.select("row", "col", F.when(F.col("zc").isNotNull() & (F.col("n") == window * window),
-                                            F.sqrt("ss")).alias("tri"))
+    ship_package(dem.sparkSession)
+    tile = max(TILE, window)
+    cells = cells_by_tile(dem.select("row", "col", *keep, F.col(value).cast("double").alias("z")), grid, window // 2, tile)
+    schema = ", ".join(f"{c} {dem.schema[c].dataType.simpleString()}" for c in ("row", "col", *keep))
+    return cells.groupBy("tr", "tc").applyInPandas(_tile_ruggedness(grid, window, tile), f"{schema}, tri double")
 
 
 def terrain(dem: DataFrame, grid: Grid, window: int = 3) -> DataFrame:
@@ -143,12 +187,15 @@ def aspect(dem: DataFrame, grid: Grid, downhill: bool = False) -> DataFrame:
     return nb.select("row", "col", aspect_expr(downhill).alias("aspect"))
 
 
-def ruggedness(dem: DataFrame, grid: Grid, window: int = 3) -> DataFrame:
-    """sqrt(Σ (z_n − z_centre)²) over the window; NULL if any value in it is NULL or missing."""
+def ruggedness(dem: DataFrame, grid: Grid, window: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """sqrt(Σ (z_n − z_centre)²) over the window; NULL if any value in it is NULL or missing.
+
+    ``keep`` names further columns of ``dem`` to return.
+    """
     if window % 2 == 0:
         raise ValueError("window must be odd")
-    if window != 3:
-        return ruggedness_window(dem, grid, window)
+    if window != 3 or keep:
+        return ruggedness_window(dem, grid, window, keep=keep)
     nb = neighbourhood(dem, grid, reflect=True)
     return nb.select("row", "col", tri_expr().alias("tri"))
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from basinrisk.operators import terrain as T
 from basinrisk.operators.terrain_stats import terrain_basin_stats
 from basinrisk.plans.workspace import Workspace
-from basinrisk.session import cut_lineage
 
 
 def slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +48,5 @@ def basin_terrain_over(spark: SparkSession, data_dir: str, window: int = 5) -> D
     """Per-basin slope and ruggedness, both over a wider window, for coarse or noisy DEMs."""
     ws = Workspace(spark, data_dir)
     grid = ws.grids["dem"]
-    dem = cut_lineage(ws.dem)
-    cells = T.slope_over(dem, grid, window).join(T.ruggedness(dem, grid, window), ["row", "col"])
+    cells = T.ruggedness(T.slope_over(ws.dem, grid, window), grid, window, keep=("elevation", "slope"))
     return terrain_basin_stats(cells, ws.members("dem")).drop("elevation_mean", "elevation_range")

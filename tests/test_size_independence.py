@@ -11,6 +11,7 @@ from basinrisk.operators.metrics import auc_roc, roc_curve
 from basinrisk.operators.model import stratified_folds
 from basinrisk.operators.ordering import row_index
 from basinrisk.operators.rasterize import polygon_edges
+from basinrisk.operators.terrain import cells_by_tile, ruggedness
 from basinrisk.session import broadcast_measured_tables
 from basinrisk.sinks.geoparquet import write_geoparquet
 from basinrisk.sources.rain import slice_time
@@ -71,6 +72,19 @@ def test_folds_are_even_for_many_rows(spark):
     assert (folds.groupby("debris_flow")["count"].agg(np.ptp) <= 1).all()
 
 
+def test_wide_ruggedness_sends_cells_once_and_crosses_tiles(spark):
+    grid = Grid("dem", "EPSG:5070", 0.0, 0.0, 30.0, 30.0, 300, 270)
+    z = np.random.default_rng(3).uniform(0, 50, (300, 270))
+    r, c = (i.ravel() for i in np.indices(z.shape))
+    cells = spark.createDataFrame(pd.DataFrame({"row": r, "col": c, "elevation": z.ravel(), "slope": r * 1.5}))
+    assert cells_by_tile(cells, grid, 2).count() < 1.05 * z.size
+    found = ruggedness(cells, grid, 5, keep=("slope",)).toPandas().sort_values(["row", "col"])
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(z, 2, mode="symmetric"), (5, 5))
+    wanted = np.sqrt(((around - z[..., None, None]) ** 2).sum((2, 3)))
+    assert len(found) == z.size and (found["slope"] == found["row"] * 1.5).all()
+    assert np.allclose(found["tri"].to_numpy().reshape(z.shape), wanted)
+
+
 def test_water_runs_diagonally_past_an_absent_cell(spark):
     grid = Grid("dem", "EPSG:4326", -120.0, 39.0, 1 / 1800, 1 / 1800, 2, 2)
     cells = spark.createDataFrame([(0, 0, 1.0), (1, 0, 9.0), (1, 1, 9.5)], "row int, col int, filled_elevation double")
