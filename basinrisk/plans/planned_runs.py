@@ -58,23 +58,28 @@ def _used(settings: DataFrame, column: Column) -> list[int]:
 
 
 def run_rows(ws: Workspace, settings: DataFrame) -> DataFrame:
-    """One row per valid run and basin of its fire: the settings, and the features under any run's settings."""
+    """One row per valid run and basin of its fire: the settings, and the features under any run's settings.
+
+    Each group of features is written on its own, so no plan grows with the number of settings in use.
+    """
     percentiles = _used(settings, F.explode("slope_percentiles"))
     hours = sorted({24, *_used(settings, F.explode("rain_windows_h"))})
     members = ws.members("dem")
-    terrain = terrain_basin_stats(ws.terrain, members, percentiles or DEFAULT_PERCENTILES).drop("n_cells")
+    terrain = cut_lineage(terrain_basin_stats(ws.terrain, members, percentiles or DEFAULT_PERCENTILES).drop("n_cells"))
     tri = F.when(F.col("ruggedness_window") == 3, F.col("tri_mean"))
     for n in _used(settings, F.col("ruggedness_window")):
         if n != 3:
             cells = ruggedness(ws.dem, ws.grids["dem"], n).withColumnsRenamed({"row": "r", "col": "c"})
-            means = cells.join(members, ["r", "c"]).groupBy("huc12").agg(F.avg("tri").alias(f"tri_{n}"))
+            means = cut_lineage(cells.join(members, ["r", "c"]).groupBy("huc12").agg(F.avg("tri").alias(f"tri_{n}")))
             terrain = terrain.join(means, "huc12", "left")
             tri = tri.when(F.col("ruggedness_window") == n, F.col(f"tri_{n}"))
-    pairs = ws.burn_pairs.join(settings, "fire_id")
+    pairs = cut_lineage(ws.burn_pairs.join(settings, "fire_id"))
+    burn = cut_lineage(ws.burn_stats.drop("n_cells"))
     # Rain is cut to each run's dates, so runs take the place of fires.
-    rain = precip_basin_stats(pairs.select(F.col("run_id").alias("fire_id"), "huc12"), ws.members("rain"), ws.rain,
-                              settings.select(F.col("run_id").alias("fire_id"), "rain_start", "rain_end"), hours)
-    rows = (pairs.join(ws.burn_stats.drop("n_cells"), ["fire_id", "huc12"], "left").join(terrain, "huc12", "left")
+    rain = cut_lineage(precip_basin_stats(
+        pairs.select(F.col("run_id").alias("fire_id"), "huc12"), ws.members("rain"), ws.rain,
+        settings.select(F.col("run_id").alias("fire_id"), "rain_start", "rain_end"), hours))
+    rows = (pairs.join(burn, ["fire_id", "huc12"], "left").join(terrain, "huc12", "left")
             .join(rain.drop("precip_exceedance_flag").withColumnRenamed("fire_id", "run_id"), ["run_id", "huc12"], "left"))
     exceeds = F.array_contains("rain_windows_h", 24) & (F.col("max_accum_24h_mm") >= F.col("rain_threshold_mm"))
     return rows.withColumns({"tri_mean": tri, "precip_exceedance_flag": F.coalesce(exceeds.cast("int"), F.lit(0))})

@@ -43,6 +43,8 @@ def test_each_run_follows_its_settings(spark, ws, full):
                       6: (True, False)}
 
     rows = planned_runs.run_rows(ws, settings.where("run_id <= 2")).persist()
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert "Window" not in plan and "Generate" not in plan  # features are written, not planned again with the runs
     values = planned_runs.feature_values(rows).toPandas()
     plain = values[values["run_id"] == 1]
     assert len(plain) == len(full.loc[fire]) * len(FEATURE_COLUMNS)
