@@ -129,8 +129,11 @@ class Workspace:
 
         Scoring, normalisation and model jobs read it several times (self
         joins, per-fire bounds, repeated fits); reading the written table
-        keeps their plans small instead of re-planning the whole build.
+        keeps their plans small instead of re-planning the whole build. The
+        groups of features are written first, each by a plan of its own.
         """
+        for name in ("burn_pairs", "burn_stats", "terrain_stats", "precip_stats"):
+            setattr(self, name, cut_lineage(getattr(self, name)))
         return cut_lineage(self.features)
 
     @cached_property

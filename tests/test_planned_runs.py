@@ -67,6 +67,11 @@ def test_each_run_follows_its_settings(spark, ws, full):
         assert s.hazard_score != s.hazard_score and half != half or abs(s.hazard_score - half) < 0.02
 
 
+def test_groups_of_features_are_written_before_they_are_joined(ws, full):
+    plan = ws.features._jdf.queryExecution().analyzed().toString()
+    assert len(full) and "Window" not in plan and "Generate" not in plan
+
+
 def test_slope_over_a_wider_window(spark, ws, data_root):
     grid = Grid("dem", "EPSG:5070", 0.0, 210.0, 30.0, 30.0, 7, 8)
     plane = spark.createDataFrame([(r, c, 30.0 * c) for r in range(7) for c in range(8) if (r, c) != (3, 3)],
