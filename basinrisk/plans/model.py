@@ -21,6 +21,11 @@ def parent_unit(huc12_col):
     return F.substring(huc12_col, 1, 8)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal feature rows over all cores: they are small, and each passes through hundreds of trees."""
+    return rows.repartition("fire_id", "huc12")
+
+
 def training_rows(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Model rows: the eleven features (NULL as 0) and the label per fire and basin.
 
@@ -64,7 +69,7 @@ def probabilities(spark: SparkSession, data_dir: str, model: DebrisFlowModel | N
     """
     ws = Workspace(spark, data_dir)
     model = model or DebrisFlowModel().fit(training_rows(spark, data_dir, ws), importances=False)
-    return model.predict_proba(ws.feature_table).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
+    return model.predict_proba(spread(ws.feature_table)).select("fire_id", "huc12", "debris_flow_prob", "debris_flow_pred")
 
 
 def cross_validate(spark: SparkSession, data_dir: str, params: ForestParams | None = None) -> DataFrame:
@@ -117,7 +122,7 @@ def score_features(feats: DataFrame, model: DebrisFlowModel, weights: dict | Non
     Probabilities are written once to the shared checkpoint folder, so every
     forest sees a row once however often the scaling reads it.
     """
-    scored = cut_lineage(model.predict_proba(feats).select(*feats.columns, "debris_flow_prob", "debris_flow_pred"))
+    scored = cut_lineage(model.predict_proba(spread(feats)).select(*feats.columns, "debris_flow_prob", "debris_flow_pred"))
     hazard = hazard_index(scored, weights=weights)
     return hazard.select(*[c for c in hazard.columns if c != "debris_flow_pred"], "debris_flow_pred")
 
