@@ -56,13 +56,20 @@ def read_basin_features(spark: SparkSession, path: str, id_property: str = "huc1
     def prop(name: str):
         return F.col("f.properties")[name]
 
-    rows = cut_lineage(features.select(
-        "file", F.coalesce(F.map_contains_key("f.properties", id_property), F.lit(False)).alias("has_id"),
-        prop(id_property).alias(id_property), prop("name").alias("name"), prop("states").alias("states"),
-        prop("area_sqkm").cast("double").alias("area_sqkm"), prop("loaded_at").cast("timestamp").alias("loaded_at"),
-        "f.geometry.type", "f.geometry.coordinates").mapInArrow(
-            to_wkb, f"file string, has_id boolean, {id_property} string, name string, states string, "
-                    "area_sqkm double, loaded_at timestamp, geometry binary"))
+    # Spark would open the file again for the text of each geometry.
+    exact = "spark.sql.json.enableExactStringParsing"
+    before = spark.conf.get(exact, None)
+    spark.conf.set(exact, "false")
+    try:
+        rows = cut_lineage(features.select(
+            "file", F.coalesce(F.map_contains_key("f.properties", id_property), F.lit(False)).alias("has_id"),
+            prop(id_property).alias(id_property), prop("name").alias("name"), prop("states").alias("states"),
+            prop("area_sqkm").cast("double").alias("area_sqkm"), prop("loaded_at").cast("timestamp").alias("loaded_at"),
+            "f.geometry.type", "f.geometry.coordinates").mapInArrow(
+                to_wkb, f"file string, has_id boolean, {id_property} string, name string, states string, "
+                        "area_sqkm double, loaded_at timestamp, geometry binary"))
+    finally:
+        spark.conf.unset(exact) if before is None else spark.conf.set(exact, before)
     without = rows.groupBy("file").agg(F.bool_or("has_id").alias("any")).where("NOT any").first()
     if without is not None:
         raise ValueError(f"no feature of {without['file']} has the property {id_property!r}")

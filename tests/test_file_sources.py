@@ -11,7 +11,7 @@ from basinrisk.grid import Grid
 from basinrisk.plans.assessment import hazard_raster
 from basinrisk.plans.ingest import ingest_basin_files, ingest_raster_tiles
 from basinrisk.sinks.tiles import encode_geotiff, export_tiles
-from basinrisk.sources.geojson import polygon_wkb
+from basinrisk.sources.geojson import polygon_wkb, read_basin_features
 from basinrisk.sources.tiles import decode_geotiff, read_tiles
 
 GRID = Grid("burn", "EPSG:4326", -120.0, 40.0, 0.25, 0.25, 9, 7, -9999.0)
@@ -112,3 +112,14 @@ def test_a_file_without_ids_fails_by_name(spark, tmp_path):
     write(tmp_path / "b.json", [feature({"HUC": "1"})])
     with pytest.raises(ValueError, match="huc12"):
         ingest_basin_files(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def test_a_file_is_not_read_again_for_each_geometry(spark, tmp_path):
+    def bytes_read():
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    path = tmp_path / "many.geojson"
+    write(path, [feature({"huc12": f"{i:012d}"}) for i in range(1000)])
+    before = bytes_read()
+    assert read_basin_features(spark, str(path)).count() == 1000
+    assert bytes_read() - before < 4 * path.stat().st_size
